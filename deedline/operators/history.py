@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from deedline.functions import first_sales_ratio, pack_sales_info
 from deedline.schemas import HISTORY_COLUMNS, OPEN_DATE
 
-OPEN = F.lit(OPEN_DATE)
+
+def _open() -> Column:
+    return F.lit(OPEN_DATE)
 
 
 def _day(d: _dt.date | str) -> Column:
@@ -81,7 +83,7 @@ def build_history(clean: DataFrame) -> DataFrame:
     days = day_winners(clean)
     joined = rows.join(days, ["property_id", "date_recorded"], "left")
     end_date = F.when(
-        F.col("is_last_update"), F.coalesce(F.date_sub(F.col("next_date"), 1), OPEN)
+        F.col("is_last_update"), F.coalesce(F.date_sub(F.col("next_date"), 1), _open())
     ).otherwise(F.col("date_recorded"))
     return joined.select(
         "property_id",
@@ -119,7 +121,7 @@ def latest_version(history: DataFrame) -> DataFrame:
 
 def open_versions(history: DataFrame, day: _dt.date | str | None = None) -> DataFrame:
     """Versions still open; with `day`, only those opened on it."""
-    out = history.where(F.col("end_date") == OPEN)
+    out = history.where(F.col("end_date") == _open())
     if day is not None:
         out = out.where(F.col("initial_date") == _day(day))
     return out
@@ -145,13 +147,25 @@ def previous_version_lookup(history: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("serial_number").alias("prev_serial_number"),
         first_sales_ratio(F.col("sales_info")).alias("prev_sales_ratio"),
     )
-    return batch.select("ingest_seq", "property_id", "serial_number").join(prev, "property_id", "left")
+    return (
+        batch.select("ingest_seq", "property_id", "serial_number")
+        .join(prev, "property_id", "left")
+        .select(
+            "ingest_seq",
+            "property_id",
+            "serial_number",
+            "prev_initial_date",
+            "prev_end_date",
+            "prev_serial_number",
+            "prev_sales_ratio",
+        )
+    )
 
 
 def scd2_close(history: DataFrame, batch: DataFrame, day: _dt.date | str) -> DataFrame:
     """Ends every open version of a property in the batch on the day before `day`."""
     touched = batch.select("property_id").distinct().select("property_id", F.lit(True).alias("touched"))
-    hit = F.coalesce(F.col("touched"), F.lit(False)) & (F.col("end_date") == OPEN)
+    hit = F.coalesce(F.col("touched"), F.lit(False)) & (F.col("end_date") == _open())
     return (
         history.join(touched, "property_id", "left")
         .withColumn("end_date", F.when(hit, F.date_sub(_day(day), 1)).otherwise(F.col("end_date")))
@@ -172,7 +186,7 @@ def scd2_insert(history: DataFrame, batch: DataFrame, day: _dt.date | str) -> Da
     return rows.select(
         "property_id",
         _day(day).alias("initial_date"),
-        OPEN.alias("end_date"),
+        _open().alias("end_date"),
         "serial_number",
         pack_sales_info(F.col("assessed_value"), F.col("sale_amount"), F.col("sales_ratio")).alias("sales_info"),
         *change_flags(
@@ -226,5 +240,5 @@ def scd2_close_same_day(
         )
         marked = versions.join(pairs, ["serial_number", "property_id"], "left")
         hit = F.coalesce(F.col("lost"), F.lit(False))
-    hit = hit & (F.col("end_date") == OPEN) & (F.col("initial_date") == d)
+    hit = hit & (F.col("end_date") == _open()) & (F.col("initial_date") == d)
     return marked.withColumn("end_date", F.when(hit, d).otherwise(F.col("end_date"))).select(*HISTORY_COLUMNS)

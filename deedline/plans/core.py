@@ -121,8 +121,8 @@ def load_records(
         months = [r[0] for r in batch.select("fetch_month").distinct().collect()]
         seen = stored.where(F.col("fetch_month").isin(months)).select("ingest_seq")
         new_rows = batch.join(seen, "ingest_seq", "left_anti")
-    wh.write(TYPED_STORE, new_rows, version, partition_by=["fetch_month"])
-    added = wh.read_version(TYPED_STORE, version)
+    wh.append(TYPED_STORE, new_rows, version, partition_by=["fetch_month"])
+    added = wh.read_appended_version(TYPED_STORE, version, schema=new_rows.schema)
     n_new = added.count()
 
     # The stage holds the batch's own clean rows, as a daily run sees them.

@@ -10,9 +10,10 @@ which the next run with the same version number replaces.
 Two kinds of table:
 
 - snapshot tables: each version holds the whole table;
-- append tables: each version holds the rows added by that job, and the table
-  is the union of all committed versions (used for the typed record store,
-  which only ever grows).
+- append tables: each version holds the rows added by that job, stored as
+  partition `version=N` of one folder; the table is the union of all
+  committed versions, read as one scan that prunes uncommitted partitions
+  (used for the typed record store, which only ever grows).
 
 Paths are Hadoop paths, so the root may be on HDFS or an object store.
 """
@@ -22,8 +23,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{10})$")
+_APPENDED = re.compile(r"^version=(\d+)$")
 
 
 class Warehouse:
@@ -79,11 +82,33 @@ class Warehouse:
         return self.spark.read.parquet(self._folder(name, versions[-1]))
 
     def read_appended(self, name: str, before: int | None = None) -> DataFrame | None:
-        """All committed parts of an append table."""
-        versions = self._table_versions(name, before)
+        """All committed parts of an append table (as of commits below `before`)."""
+        done = [v for v in self.committed() if before is None or v < before]
+        present = set(self._appended_versions(name))
+        versions = [v for v in done if v in present]
         if not versions:
             return None
-        return self.spark.read.parquet(*[self._folder(name, v) for v in versions])
+        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+        return df.where(F.col("version").isin(versions)).drop("version")
+
+    def _appended_versions(self, name: str) -> list[int]:
+        path = self._Path(f"{self.root}/{name}")
+        if not self._fs.exists(path):
+            return []
+        out = []
+        for status in self._fs.listStatus(path):
+            m = _APPENDED.match(status.getPath().getName())
+            if m:
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def read_appended_version(self, name: str, version: int, schema=None) -> DataFrame:
+        """The rows one job added to an append table, committed or not.
+
+        Pass the schema when the job may have added no rows (then no file exists).
+        """
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/{name}/version={version}")
 
     def read_version(self, name: str, version: int) -> DataFrame:
         """One version folder of a table, committed or not (used by the job writing it)."""
@@ -98,6 +123,13 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._folder(name, version))
 
+    def append(self, name: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
+        """Write the rows a job adds to an append table, as partition version=N."""
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/version={version}")
+
     def commit(self, version: int) -> None:
         marker = self._Path(f"{self.root}/_commits/v{version:010d}")
         self._fs.mkdirs(marker)

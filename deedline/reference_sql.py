@@ -46,6 +46,16 @@ def reference_sql(name: str, **params: str) -> str:
         parts.append(text)
 
     add(name)
+    # Only the first part opens the WITH clause; later ones continue it.
+    for i in range(1, len(parts)):
+        lines = parts[i].splitlines()
+        for j, line in enumerate(lines):
+            if line.startswith("--") or not line.strip():
+                continue
+            if line.startswith("WITH "):
+                lines[j] = ", " + line[len("WITH ") :]
+            break
+        parts[i] = "\n".join(lines)
     sql = "\n".join(parts)
     for key, value in params.items():
         sql = sql.replace(f":{key}", value)
