@@ -104,8 +104,8 @@ def _positive_sales(clean: DataFrame) -> DataFrame:
 def _period_values(clean: DataFrame, period: Column, name: str) -> DataFrame:
     return _positive_sales(clean).groupBy("town", period.alias(name)).agg(
         F.count(F.lit(1)).alias("n_sales"),
-        F.avg("sale_amount").cast("double").alias("avg_sale"),
-        F.avg("assessed_value").cast("double").alias("avg_assessed"),
+        F.avg(F.col("sale_amount").cast("double")).alias("avg_sale"),
+        F.avg(F.col("assessed_value").cast("double")).alias("avg_assessed"),
     )
 
 
