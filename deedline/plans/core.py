@@ -73,7 +73,7 @@ def _semi(df: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
     """Semi or anti join on property_id; broadcast only below a counted size."""
     if n_keys <= BROADCAST_KEY_LIMIT:
         keys = F.broadcast(keys)
-    return df.join(keys, "property_id", how)
+    return df.join(keys, "property_id", how).select(*df.columns)
 
 
 class LoadResult:
