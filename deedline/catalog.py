@@ -27,6 +27,7 @@ from deedline.sources import api_day_fetch as _api_day_fetch
 from deedline.sources import day_slice as _day_slice
 from deedline.sources import fetch_requests as _fetch_requests
 from deedline.sources import flatten_snapshots, read_table, scan_feed_rows as _scan
+from deedline.sources.feed import spread
 
 # Weights of the top-agents score: one property counts as much as 10,000 of
 # expected profit.
@@ -37,7 +38,7 @@ TOP_AGENT_WEIGHTS = (1.0, 0.0001)
 
 
 def scanned(spark: SparkSession, folder: str) -> DataFrame:
-    return _scan(read_table(spark, folder, "sale_records"))
+    return _scan(spread(read_table(spark, folder, "sale_records")))
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,6 +377,10 @@ def sales_period_changes(spark, folder):
     return marts.sales_period_changes(clean(spark, folder))
 
 
+def sales_calendar(spark, folder):
+    return marts.sales_calendar(clean(spark, folder))
+
+
 def property_geolocation(spark, folder):
     return marts.property_geolocation(dimensions.property_dim(clean(spark, folder)))
 

@@ -80,18 +80,28 @@ def history_invariants(history: DataFrame) -> DataFrame:
 
 
 class LoadCheckError(RuntimeError):
-    """A validation report was not empty, so the load stopped before writing."""
+    """A validation report was not empty, so the load stopped before committing."""
 
 
 def assert_keys(tables: dict[str, DataFrame]) -> None:
-    """Raise before any write when a primary or foreign key check finds rows."""
+    """Raise when a primary or foreign key check finds rows (one Spark job for all checks)."""
+    parts = []
     pk = primary_key_violations(tables)
     if pk is not None:
-        bad = pk.take(5)
-        if bad:
-            raise LoadCheckError(f"primary key violations: {bad}")
+        parts.append(pk.select(F.col("table_name").alias("check"), F.col("key_text").alias("key"), "n_rows"))
     fk = foreign_key_orphans(tables)
     if fk is not None:
-        bad = fk.take(5)
-        if bad:
-            raise LoadCheckError(f"foreign key orphans: {bad}")
+        parts.append(
+            fk.select(
+                F.concat_ws(".", "child_table", "child_column").alias("check"),
+                F.col("value").cast("string").alias("key"),
+                "n_rows",
+            )
+        )
+    if not parts:
+        return
+    found = reduce(DataFrame.unionByName, parts)
+    n_bad = found.count()
+    if n_bad:
+        sample = [tuple(r) for r in found.limit(5).collect()]
+        raise LoadCheckError(f"{n_bad} key violations, e.g. {sample}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedline.functions import month_start
+from deedline.functions import date_names, date_parts, date_series, month_start
 from deedline.schemas import MONEY, PROFIT, UNDEFINED_TOWN
 
 
@@ -334,3 +334,27 @@ def approx_value_segment_bounds(clean: DataFrame, accuracy: int = 10_000) -> Dat
         .agg(F.count(F.lit(1)).alias("n_sales"), q.alias("q"))
         .select("town", "n_sales", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
     )
+
+
+# ---------------------------------------------------------------- calendar
+
+
+def calendar(days: DataFrame) -> DataFrame:
+    """Calendar rows for each date in `days` (column calendar_date): parts and names."""
+    d = F.col("calendar_date")
+    return days.select("calendar_date", *date_parts(d), *date_names(d))
+
+
+def calendar_between(start: Column, end: Column, anchor: DataFrame) -> DataFrame:
+    """One calendar row per day from start to end, both included.
+
+    `anchor` is a one-row DataFrame the bounds are computed from, so the
+    calendar follows the data it describes.
+    """
+    return calendar(anchor.select(F.explode(date_series(start, end)).alias("calendar_date")))
+
+
+def sales_calendar(clean: DataFrame) -> DataFrame:
+    """Calendar from January 1 of the first recording year to December 31 of the last."""
+    bounds = clean.agg(F.min("date_recorded").alias("lo"), F.max("date_recorded").alias("hi"))
+    return calendar_between(F.trunc("lo", "year"), F.date_add(F.add_months(F.trunc("hi", "year"), 12), -1), bounds)

@@ -33,12 +33,14 @@ from deedline.operators.history import build_history
 from deedline.operators.telemetry import load_task_log
 from deedline.plans.warehouse import Warehouse
 from deedline.schemas import CLEAN_COLUMNS
+from deedline.sources.feed import spread
 
 CORE_TABLES = ["property_dim", "agent_dim", "fact_table", "agent_property_dim", "sales_dim"]
 PER_PROPERTY_TABLES = ["property_dim", "fact_table", "agent_property_dim", "sales_dim"]
 TYPED_STORE = "typed_rows"
 REBUILT = "rebuilt_rows"
 STAGE = "stage_table"
+BATCH = "batch_rows"
 TASK_LOG = "tasks_logger"
 
 # Largest number of touched property ids joined by broadcast; above it the
@@ -58,12 +60,29 @@ def core_tables(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def validate_batch(scanned: DataFrame) -> None:
-    """Fail before any write when a record has a NULL agent or a value that does not parse."""
+    """Raise when a record has a NULL agent or a value that does not parse (a separate pass)."""
     bad = unparseable_values(scanned).take(3)
     if bad:
         raise LoadCheckError(f"values that cannot be typed: {bad}")
 
 
+def _write_typed(write, scanned: DataFrame) -> None:
+    """Run a write whose plan types the records; a bad value becomes a LoadCheckError.
+
+    Typing is strict, so the write fails on the first bad value. It writes
+    only into the job's uncommitted version, so the stored tables stay as they
+    were.
+    """
+    try:
+        write()
+    except Exception as error:
+        text = str(error)
+        if "cannot parse" in text or "NULL serial_number" in text:
+            detail = unparseable_values(scanned).take(3)
+            raise LoadCheckError(f"values that cannot be typed: {detail or text[:500]}") from error
+        raise
+
+
 def typed_batch(scanned: DataFrame) -> DataFrame:
     """Typed records with their fetch day and the month partition of the store."""
     return type_rows(scanned, keep=["fetch_day"]).withColumn("fetch_month", F.trunc("fetch_day", "month"))
@@ -95,7 +114,7 @@ def load_records(
     scanned: DataFrame,
     version: int | None = None,
     polls_flat: DataFrame | None = None,
-    validate: bool = True,
+    validate: bool = False,
 ) -> LoadResult:
     """Load a batch of scanned records (any days, any order) into the core tables.
 
@@ -104,61 +123,78 @@ def load_records(
     is appended to the task log as the last step. With `version`, the load
     writes that version number, so a retry of the same batch rewrites its own
     output instead of adding to it.
+
+    The batch is parsed and typed once, into the job's own folder; a NULL
+    agent or a value that does not parse stops the job there. Tables are then
+    computed once, written to the job's uncommitted version, checked there
+    (primary and foreign keys), and only then committed: a failed job leaves
+    every stored table as it was. `validate` adds a separate validation pass
+    before the first write.
     """
     version = version or wh.next_version()
     if wh.is_committed(version):
         return LoadResult(version, 0, 0, skipped=True)
     if validate:
         validate_batch(scanned)
-    batch = typed_batch(scanned)
-    if batch.isEmpty():
-        return LoadResult(version, 0, 0, skipped=True)
+    typed = typed_batch(spread(scanned))
 
     stored = wh.read_appended(TYPED_STORE, before=version)
     if stored is None:
-        new_rows = batch
+        # First load: every record is new, so the typed batch is the store's first part.
+        _write_typed(
+            lambda: wh.append(TYPED_STORE, typed.hint("rebalance", "fetch_month"), version, partition_by=["fetch_month"]),
+            scanned,
+        )
+        batch = added = wh.read_appended_version(TYPED_STORE, version, schema=typed.schema)
+        n_new = added.count()
+        if n_new == 0:
+            return LoadResult(version, 0, 0, skipped=True)
     else:
+        _write_typed(lambda: wh.write(BATCH, typed, version), scanned)
+        batch = wh.read_version(BATCH, version)
         months = [r[0] for r in batch.select("fetch_month").distinct().collect()]
+        if not months:
+            return LoadResult(version, 0, 0, skipped=True)
         seen = stored.where(F.col("fetch_month").isin(months)).select("ingest_seq")
         new_rows = batch.join(seen, "ingest_seq", "left_anti")
-    wh.append(TYPED_STORE, new_rows, version, partition_by=["fetch_month"])
-    added = wh.read_appended_version(TYPED_STORE, version, schema=new_rows.schema)
-    n_new = added.count()
+        wh.append(TYPED_STORE, new_rows.hint("rebalance", "fetch_month"), version, partition_by=["fetch_month"])
+        added = wh.read_appended_version(TYPED_STORE, version, schema=typed.schema)
+        n_new = added.count()
 
-    # The stage holds the batch's own clean rows, as a daily run sees them.
-    wh.write(STAGE, deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day"), version)
-
-    if n_new == 0:
-        tables: dict[str, DataFrame] = {}
-        n_props = 0
+    written: list[str] = []
+    n_props = 0
+    if stored is None:
+        # The batch is everything loaded: its clean rows are the stage and the rebuild scope.
+        wh.write(STAGE, deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day"), version)
+        tables = core_tables(wh.read_version(STAGE, version))
+        n_props = -1
     else:
-        everything = added if stored is None else stored.unionByName(added)
-        if stored is None:
-            scope = everything
-            n_props = -1
-        else:
+        # The stage holds the batch's own clean rows, as a daily run sees them.
+        wh.write(STAGE, deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day"), version)
+        tables = {}
+        if n_new > 0:
             touched = added.select("property_id").distinct()
             n_props = touched.count()
-            scope = _semi(everything, touched, n_props, "left_semi")
-        wh.write(REBUILT, deduplicate(scope), version)
-        rebuilt = core_tables(wh.read_version(REBUILT, version))
-        if stored is None:
-            tables = rebuilt
-        else:
-            tables = {}
+            scope = _semi(stored.unionByName(added), touched, n_props, "left_semi")
+            # Written once so the five tables below read clean rows instead of recomputing them.
+            wh.write(REBUILT, deduplicate(scope), version)
+            rebuilt = core_tables(wh.read_version(REBUILT, version))
             for name in PER_PROPERTY_TABLES:
                 old = wh.read(name, before=version)
                 kept = _semi(old, touched, n_props, "left_anti") if old is not None else None
                 tables[name] = rebuilt[name] if kept is None else kept.unionByName(rebuilt[name])
-            tables["agent_dim"] = dims.insert_if_absent(wh.read("agent_dim", before=version), rebuilt["agent_dim"], ["serial_number"])
-        assert_keys(tables)
-        for name, df in tables.items():
-            wh.write(name, df, version)
+            tables["agent_dim"] = dims.insert_if_absent(
+                wh.read("agent_dim", before=version), rebuilt["agent_dim"], ["serial_number"]
+            )
+    for name, df in tables.items():
+        wh.write(name, df, version)
+        written.append(name)
 
     if polls_flat is not None:
-        log = load_task_log(wh.read(TASK_LOG, before=version), polls_flat)
-        assert_keys({TASK_LOG: log})
-        wh.write(TASK_LOG, log, version)
+        wh.write(TASK_LOG, load_task_log(wh.read(TASK_LOG, before=version), polls_flat), version)
+        written.append(TASK_LOG)
+    if written:
+        assert_keys({name: wh.read_version(name, version) for name in written})
     wh.commit(version)
     return LoadResult(version, n_new, n_props, skipped=False)
 
