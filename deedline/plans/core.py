@@ -95,6 +95,17 @@ def _semi(df: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
     return df.join(keys, "property_id", how).select(*df.columns)
 
 
+def _replace_properties(old: DataFrame, kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The kept rows and the rebuilt rows, in as many files as the stored table's scan.
+
+    The union alone would add the rebuilt rows' files to the table on every
+    load, so a table loaded daily would gather thousands of small files. The
+    coalesce merges partitions without a shuffle; the stored scan's partition
+    count follows its size (one partition per `maxPartitionBytes`).
+    """
+    return kept.unionByName(rebuilt).coalesce(max(1, old.rdd.getNumPartitions()))
+
+
 class LoadResult:
     def __init__(self, version: int, new_rows: int, properties: int, skipped: bool):
         self.version = version
@@ -126,10 +137,10 @@ def load_records(
 
     The batch is parsed and typed once, into the job's own folder; a NULL
     agent or a value that does not parse stops the job there. Tables are then
-    computed once, written to the job's uncommitted version, checked there
-    (primary and foreign keys), and only then committed: a failed job leaves
-    every stored table as it was. `validate` adds a separate validation pass
-    before the first write.
+    computed once, written to the job's uncommitted version, checked (primary
+    and foreign keys: all rows on a first load, the rebuilt rows on later
+    ones), and only then committed: a failed job leaves every stored table as
+    it was. `validate` adds a separate validation pass before the first write.
     """
     version = version or wh.next_version()
     if wh.is_committed(version):
@@ -162,6 +173,7 @@ def load_records(
         n_new = added.count()
 
     written: list[str] = []
+    checked: dict[str, DataFrame] | None = None
     n_props = 0
     if stored is None:
         # The batch is everything loaded: its clean rows are the stage and the rebuild scope.
@@ -181,11 +193,20 @@ def load_records(
             rebuilt = core_tables(wh.read_version(REBUILT, version))
             for name in PER_PROPERTY_TABLES:
                 old = wh.read(name, before=version)
-                kept = _semi(old, touched, n_props, "left_anti") if old is not None else None
-                tables[name] = rebuilt[name] if kept is None else kept.unionByName(rebuilt[name])
+                if old is None:
+                    tables[name] = rebuilt[name]
+                else:
+                    kept = _semi(old, touched, n_props, "left_anti")
+                    tables[name] = _replace_properties(old, kept, rebuilt[name])
             tables["agent_dim"] = dims.insert_if_absent(
                 wh.read("agent_dim", before=version), rebuilt["agent_dim"], ["serial_number"]
             )
+            # Rows of untouched properties are copied unchanged from versions
+            # that passed these checks, and every key of a per-property table
+            # holds property_id, so kept and rebuilt rows cannot share a key.
+            # New agents are added only when absent. Checking the rebuilt rows
+            # is therefore enough, and its cost follows the batch, not the tables.
+            checked = dict(rebuilt)
     for name, df in tables.items():
         wh.write(name, df, version)
         written.append(name)
@@ -194,7 +215,11 @@ def load_records(
         wh.write(TASK_LOG, load_task_log(wh.read(TASK_LOG, before=version), polls_flat), version)
         written.append(TASK_LOG)
     if written:
-        assert_keys({name: wh.read_version(name, version) for name in written})
+        if checked is None:
+            checked = {name: wh.read_version(name, version) for name in written}
+        elif TASK_LOG in written:
+            checked[TASK_LOG] = wh.read_version(TASK_LOG, version)
+        assert_keys(checked)
     wh.commit(version)
     return LoadResult(version, n_new, n_props, skipped=False)
 
