@@ -22,6 +22,7 @@ equals a backfill of everything loaded so far, whatever the order of batches.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -172,7 +173,6 @@ def load_records(
         added = wh.read_appended_version(TYPED_STORE, version, schema=typed.schema)
         n_new = added.count()
 
-    written: list[str] = []
     checked: dict[str, DataFrame] | None = None
     n_props = 0
     if stored is None:
@@ -207,19 +207,21 @@ def load_records(
             # New agents are added only when absent. Checking the rebuilt rows
             # is therefore enough, and its cost follows the batch, not the tables.
             checked = dict(rebuilt)
-    for name, df in tables.items():
-        wh.write(name, df, version)
-        written.append(name)
-
     if polls_flat is not None:
-        wh.write(TASK_LOG, load_task_log(wh.read(TASK_LOG, before=version), polls_flat), version)
-        written.append(TASK_LOG)
-    if written:
-        if checked is None:
-            checked = {name: wh.read_version(name, version) for name in written}
-        elif TASK_LOG in written:
-            checked[TASK_LOG] = wh.read_version(TASK_LOG, version)
-        assert_keys(checked)
+        tables[TASK_LOG] = load_task_log(wh.read(TASK_LOG, before=version), polls_flat)
+        if checked is not None:
+            checked[TASK_LOG] = tables[TASK_LOG]
+    if checked is None:
+        # Everything was computed here: check the written versions, all rows.
+        wh.write_many(tables, version)
+        if tables:
+            assert_keys({name: wh.read_version(name, version) for name in tables})
+    else:
+        # The checks read the rebuilt rows, not the written files, so they run beside the writes.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            check = pool.submit(assert_keys, checked)
+            wh.write_many(tables, version)
+        check.result()
     wh.commit(version)
     return LoadResult(version, n_new, n_props, skipped=False)
 

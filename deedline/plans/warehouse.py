@@ -21,6 +21,7 @@ Paths are Hadoop paths, so the root may be on HDFS or an object store.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,6 +124,23 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._folder(name, version))
 
+    def write_many(self, tables: dict[str, DataFrame], version: int) -> None:
+        """Write several table versions as concurrent Spark jobs.
+
+        The tables of one load are independent plans; submitting them together
+        lets the scheduler run their tasks side by side instead of leaving
+        cores idle while a small job starts or finishes. The first failure is
+        raised once all writes have ended; nothing is visible before commit.
+        """
+        if len(tables) <= 1:
+            for name, df in tables.items():
+                self.write(name, df, version)
+            return
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = [pool.submit(self.write, name, df, version) for name, df in tables.items()]
+        for future in futures:
+            future.result()
+
     def append(self, name: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
         """Write the rows a job adds to an append table, as partition version=N."""
         writer = df.write.mode("overwrite")
