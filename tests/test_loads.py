@@ -1,8 +1,10 @@
 """Loading jobs: replay, out-of-order days, failures before writes, streams with restarts."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedline import catalog
@@ -10,7 +12,7 @@ from deedline.operators.checks import LoadCheckError
 from deedline.plans import core, feed_jobs
 from deedline.plans.warehouse import Warehouse
 from deedline.schemas import FEED_FIELDS, HISTORY_COLUMNS
-from deedline.sources import read_table
+from deedline.sources import api_day_fetch, read_table
 from deedline.streaming import start_core_stream
 
 from tests.conftest import data_dir
@@ -165,3 +167,23 @@ def test_feed_days_load_after_backfill(spark, scratch):
     stage = wh.read(feed_jobs.RAW_STAGE)
     assert stage.columns == feed_jobs.RAW_STAGE_COLUMNS
     assert set(FEED_FIELDS) <= set(stage.columns)
+
+
+def test_feed_days_equal_one_backfill_in_arrival_order(spark, scratch):
+    folder = data_dir("sf0.01")
+    records = catalog.scanned(spark, folder)
+    pages = read_table(spark, folder, "feed_pages")
+    daily = Warehouse(spark, f"{scratch}/daily")
+    core.backfill(daily, records)
+    feed_jobs.load_feed_days(daily, read_table(spark, folder, "sale_records"), pages)
+
+    # The same rows loaded at once: each day's page rows after all earlier rows.
+    base = records.agg(F.max("ingest_seq")).first()[0]
+    days = sorted(r[0] for r in pages.select("fetch_day").distinct().collect())
+    parts = [records]
+    for i, day in enumerate(days):
+        staged = api_day_fetch(pages, day).select(*feed_jobs.RAW_STAGE_COLUMNS)
+        parts.append(feed_jobs.page_records(pages, staged, day, base + i * (1 << 52)))
+    once = Warehouse(spark, f"{scratch}/once")
+    core.backfill(once, reduce(DataFrame.unionByName, parts))
+    _assert_same_tables(daily, once)
