@@ -10,6 +10,18 @@ from deedline.sources.feed import normalise_fields
 
 RAW_SCHEMA = ", ".join(f"{f} string" for f in FEED_FIELDS)
 
+# Largest number of input files whose (path, rank) table is broadcast; above
+# it the ranks are joined with a shuffle. A row is a path and a long, so 1M
+# files make a table of roughly 100-200 MB at most.
+FILE_BROADCAST_LIMIT = 1_000_000
+
+
+def _join_ranks(rows: DataFrame, ranks: DataFrame, on: str, n_files: int) -> DataFrame:
+    """Attach per-file ranks; broadcast only when the file count (known from the listing) is small."""
+    if n_files <= FILE_BROADCAST_LIMIT:
+        ranks = F.broadcast(ranks)
+    return rows.join(ranks, on)
+
 
 def read_feed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Delivered records from headed CSV files, the fourteen fields named by position.
@@ -36,11 +48,11 @@ def read_feed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         *FEED_FIELDS,
     )
-    # One row per file: the rank over file names is a small window, and the
-    # broadcast side holds one row per input file.
+    # One row per file: the rank is a window over the distinct file names,
+    # and the join is a broadcast when the listing holds few enough files.
     ranked = positioned.select("_file").distinct().select("_file", F.dense_rank().over(Window.orderBy("_file")).alias("_rank"))
     row_bits = (1 << 33) - 1
-    ordered = positioned.join(F.broadcast(ranked), "_file").select(
+    ordered = _join_ranks(positioned, ranked, "_file", len(raw.inputFiles())).select(
         (F.shiftleft(F.col("_rank").cast("long"), 33) + F.col("_pos").bitwiseAND(F.lit(row_bits))).alias("ingest_seq"),
         F.lit(None).cast("date").alias("fetch_day"),
         *FEED_FIELDS,
@@ -61,7 +73,7 @@ def read_snapshot_files(spark: SparkSession, paths: list[str] | str) -> DataFram
     )
     # Rank the file names alone (one small row per file), then attach the ids.
     ids = files.select("path").distinct().select("path", F.dense_rank().over(Window.orderBy("path")).alias("poll_id"))
-    return files.join(F.broadcast(ids), "path").select(
+    return _join_ranks(files, ids, "path", len(files.inputFiles())).select(
         F.col("poll_id").cast("long").alias("poll_id"),
         F.col("modified").cast("timestamp_ntz").alias("polled_at"),
         F.lit(200).alias("http_status"),
