@@ -2,8 +2,10 @@
 
 Each function takes a SparkSession and the folder holding the Parquet tables
 (`sale_records`, `feed_pages`, `task_polls`) and returns a DataFrame. Reports
-are lazy plans; jobs (loads and streams) write their tables under the shared
-folder named by `spark.checkpoint.dir` and return what they stored.
+are lazy plans, except that reports reading the clean rows in several branches
+first write them once (`staged_clean`); jobs (loads and streams) write their
+tables under the shared folder named by `spark.checkpoint.dir` and return what
+they stored.
 
 Where a task needs a day parameter, the function picks it from the data:
 `busiest_day` is the recording day with the most clean rows (the latest if
@@ -45,6 +47,20 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_rows(scanned(spark, folder), keep=["fetch_day"])
 
 
+def staged_clean(spark: SparkSession, folder: str, task: str) -> DataFrame:
+    """Clean rows written once under the shared folder and read back.
+
+    For reports that read the clean rows more than once: each branch then
+    scans the written rows instead of cleaning the raw records again (a scan
+    and the deduplication and winner shuffles per branch). Column pruning
+    gives each branch a different projection, so Spark would not reuse one
+    branch's exchanges for another.
+    """
+    path = f"{shared_folder(spark, task)}/clean_rows"
+    clean(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def flat_polls(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_snapshots(read_table(spark, folder, "task_polls"))
 
@@ -230,45 +246,45 @@ def open_versions(spark, folder):
 
 
 def history_as_of(spark, folder):
-    c = clean(spark, folder)
+    c = staged_clean(spark, folder, "history_as_of")
     return history.history_as_of(history.build_history(c), busiest_day(c))
 
 
 def touched_history(spark, folder):
-    c = clean(spark, folder)
+    c = staged_clean(spark, folder, "touched_history")
     state, batch = _history_state(c, busiest_day(c))
     return history.touched_history(state, batch)
 
 
 def previous_version_lookup(spark, folder):
-    c = clean(spark, folder)
+    c = staged_clean(spark, folder, "previous_version_lookup")
     state, batch = _history_state(c, busiest_day(c))
     return history.previous_version_lookup(state, batch)
 
 
 def scd2_close(spark, folder):
-    c = clean(spark, folder)
+    c = staged_clean(spark, folder, "scd2_close")
     day = busiest_day(c)
     state, batch = _history_state(c, day)
     return history.scd2_close(state, batch, day)
 
 
 def scd2_insert(spark, folder):
-    c = clean(spark, folder)
+    c = staged_clean(spark, folder, "scd2_insert")
     day = busiest_day(c)
     state, batch = _history_state(c, day)
     return history.scd2_insert(state, batch, day)
 
 
 def scd2_close_same_day(spark, folder):
-    c = clean(spark, folder)
+    c = staged_clean(spark, folder, "scd2_close_same_day")
     day = busiest_day(c)
     state, batch = _history_state(c, day)
     return history.scd2_close_same_day(history.scd2_insert(state, batch, day), batch, day)
 
 
 def scd2_close_same_day_literal(spark, folder):
-    c = clean(spark, folder)
+    c = staged_clean(spark, folder, "scd2_close_same_day_literal")
     day = busiest_day(c)
     state, batch = _history_state(c, day)
     inserted = history.scd2_insert(state, batch, day)
@@ -283,18 +299,18 @@ def not_ready_sales(spark, folder):
 # ---------------------------------------------------------------- checks
 
 
-def _core_in_memory(spark, folder) -> dict[str, DataFrame]:
-    tables = core.core_tables(clean(spark, folder))
+def _core_in_memory(spark, folder, task: str) -> dict[str, DataFrame]:
+    tables = core.core_tables(staged_clean(spark, folder, task))
     tables["tasks_logger"] = telemetry.task_log(flat_polls(spark, folder))
     return tables
 
 
 def primary_key_violations(spark, folder):
-    return checks.primary_key_violations(_core_in_memory(spark, folder))
+    return checks.primary_key_violations(_core_in_memory(spark, folder, "primary_key_violations"))
 
 
 def foreign_key_orphans(spark, folder):
-    return checks.foreign_key_orphans(_core_in_memory(spark, folder))
+    return checks.foreign_key_orphans(_core_in_memory(spark, folder, "foreign_key_orphans"))
 
 
 def property_id_collisions(spark, folder):
@@ -316,23 +332,23 @@ def missed_by_daily_fetch(spark, folder):
 # ---------------------------------------------------------------- analyst marts
 
 
-def _bridge_and_properties(spark, folder) -> tuple[DataFrame, DataFrame, DataFrame]:
-    c = clean(spark, folder)
+def _bridge_and_properties(spark, folder, task: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    c = staged_clean(spark, folder, task)
     return dimensions.agent_dim(c), dimensions.bridge(c), dimensions.property_dim(c)
 
 
 def agent_profile(spark, folder):
-    _, bridge, props = _bridge_and_properties(spark, folder)
+    _, bridge, props = _bridge_and_properties(spark, folder, "agent_profile")
     return marts.agent_profile(bridge, props)
 
 
 def agent_profile_literal(spark, folder):
-    agents, bridge, props = _bridge_and_properties(spark, folder)
+    agents, bridge, props = _bridge_and_properties(spark, folder, "agent_profile_literal")
     return marts.agent_profile_literal(agents, bridge, props)
 
 
 def town_rank_per_agent_year(spark, folder):
-    _, bridge, props = _bridge_and_properties(spark, folder)
+    _, bridge, props = _bridge_and_properties(spark, folder, "town_rank_per_agent_year")
     return marts.town_rank_per_agent_year(bridge, props)
 
 
@@ -362,11 +378,11 @@ def value_segments(spark, folder):
 
 def top_agents_weighted(spark, folder):
     w1, w2 = TOP_AGENT_WEIGHTS
-    return marts.top_agents_weighted(clean(spark, folder), w1, w2)
+    return marts.top_agents_weighted(staged_clean(spark, folder, "top_agents_weighted"), w1, w2)
 
 
 def agent_town_distribution(spark, folder):
-    return marts.agent_town_distribution(clean(spark, folder))
+    return marts.agent_town_distribution(staged_clean(spark, folder, "agent_town_distribution"))
 
 
 def expected_profit_by_property(spark, folder):
