@@ -52,12 +52,12 @@ def agent_profile(bridge: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def agent_profile_literal(agents: DataFrame, bridge: DataFrame, properties: DataFrame) -> DataFrame:
-    """The profile as the original analyst query returns it.
+    """The profile in its literal, per-bridge-row form.
 
-    That query groups by the bridge key, so every count is 1, and its last
-    join omits the year: each bridge row of an agent meets every year of that
-    agent. Agents without bridge rows collapse into one row with a NULL agent
-    that counts them.
+    It groups by the bridge key, so every count is 1, and its last join omits
+    the year: each bridge row of an agent meets every year of that agent.
+    Agents without bridge rows collapse into one row with a NULL agent that
+    counts them.
     """
     towns = top_two_towns(town_rank_per_agent_year(bridge, properties))
     pairs = bridge.select("serial_number", F.lit(1).cast("long").alias("num_properties"))

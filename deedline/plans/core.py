@@ -174,6 +174,7 @@ def load_records(
         n_new = added.count()
 
     checked: dict[str, DataFrame] | None = None
+    side: dict[str, DataFrame] = {}
     n_props = 0
     if stored is None:
         # The batch is everything loaded: its clean rows are the stage and the rebuild scope.
@@ -182,7 +183,8 @@ def load_records(
         n_props = -1
     else:
         # The stage holds the batch's own clean rows, as a daily run sees them.
-        wh.write(STAGE, deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day"), version)
+        # Nothing below reads it, so it is written together with the tables.
+        side[STAGE] = deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day")
         tables = {}
         if n_new > 0:
             touched = added.select("property_id").distinct()
@@ -213,14 +215,14 @@ def load_records(
             checked[TASK_LOG] = tables[TASK_LOG]
     if checked is None:
         # Everything was computed here: check the written versions, all rows.
-        wh.write_many(tables, version)
+        wh.write_many({**tables, **side}, version)
         if tables:
             assert_keys({name: wh.read_version(name, version) for name in tables})
     else:
         # The checks read the rebuilt rows, not the written files, so they run beside the writes.
         with ThreadPoolExecutor(max_workers=1) as pool:
             check = pool.submit(assert_keys, checked)
-            wh.write_many(tables, version)
+            wh.write_many({**tables, **side}, version)
         check.result()
     wh.commit(version)
     return LoadResult(version, n_new, n_props, skipped=False)
