@@ -209,20 +209,30 @@ def load_records(
             # New agents are added only when absent. Checking the rebuilt rows
             # is therefore enough, and its cost follows the batch, not the tables.
             checked = dict(rebuilt)
+    log = None
     if polls_flat is not None:
-        tables[TASK_LOG] = load_task_log(wh.read(TASK_LOG, before=version), polls_flat)
+        log = load_task_log(wh.read(TASK_LOG, before=version), polls_flat)
         if checked is not None:
-            checked[TASK_LOG] = tables[TASK_LOG]
+            checked[TASK_LOG] = log
+
+    def write_all() -> list[str]:
+        wh.write_many({**tables, **side}, version)
+        if log is None:
+            return list(tables)
+        # The task log is the last step of a load, after the core tables.
+        wh.write(TASK_LOG, log, version)
+        return [*tables, TASK_LOG]
+
     if checked is None:
         # Everything was computed here: check the written versions, all rows.
-        wh.write_many({**tables, **side}, version)
-        if tables:
-            assert_keys({name: wh.read_version(name, version) for name in tables})
+        written = write_all()
+        if written:
+            assert_keys({name: wh.read_version(name, version) for name in written})
     else:
         # The checks read the rebuilt rows, not the written files, so they run beside the writes.
         with ThreadPoolExecutor(max_workers=1) as pool:
             check = pool.submit(assert_keys, checked)
-            wh.write_many({**tables, **side}, version)
+            write_all()
         check.result()
     wh.commit(version)
     return LoadResult(version, n_new, n_props, skipped=False)

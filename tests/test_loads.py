@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedline import catalog
+from deedline.operators import telemetry
 from deedline.operators.checks import LoadCheckError
 from deedline.plans import core, feed_jobs
 from deedline.plans.warehouse import Warehouse
@@ -76,6 +77,20 @@ def test_daily_loads_do_not_add_files(spark, records, backfilled, scratch):
     _assert_same_tables(wh, backfilled)
 
 
+def test_daily_load_appends_the_task_log_in_the_same_commit(spark, records, scratch):
+    polls = catalog.flat_polls(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, scratch)
+    day = records.agg(F.max("fetch_day")).first()[0]
+    core.backfill(wh, records.where(F.col("fetch_day") < F.lit(day)))
+    result = core.load_records(wh, core.day_batch(records, day), polls_flat=polls)
+    assert_same_frames(wh.read(core.TASK_LOG), telemetry.task_log(polls))
+    assert wh.is_committed(result.version)
+    assert wh.read_version(core.TASK_LOG, result.version).count() == wh.read(core.TASK_LOG).count()
+    # Replaying the day adds no task twice.
+    core.load_records(wh, core.day_batch(records, day), polls_flat=polls)
+    assert_same_frames(wh.read(core.TASK_LOG), telemetry.task_log(polls))
+
+
 def test_bad_value_fails_before_any_write(spark, records, scratch):
     wh = Warehouse(spark, scratch)
     core.backfill(wh, records)
