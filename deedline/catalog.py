@@ -56,8 +56,12 @@ def staged_clean(spark: SparkSession, folder: str, task: str) -> DataFrame:
     gives each branch a different projection, so Spark would not reuse one
     branch's exchanges for another.
     """
+    rows = clean(spark, folder)
+    if not _shared_base(spark):
+        # No shared folder configured: stay lazy and let each branch clean again.
+        return rows
     path = f"{shared_folder(spark, task)}/clean_rows"
-    clean(spark, folder).write.parquet(path)
+    rows.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -79,9 +83,13 @@ def last_fetch_day(spark: SparkSession, folder: str) -> _dt.date:
     return read_table(spark, folder, "sale_records").agg(F.max("fetch_day")).first()[0]
 
 
+def _shared_base(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession, task: str) -> str:
     """A fresh folder for one run of a job, under the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = _shared_base(spark)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
     return f"{base.rstrip('/')}/deedline/{task}-{uuid.uuid4().hex[:12]}"
