@@ -43,8 +43,17 @@ def scanned(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spread(read_table(spark, folder, "sale_records")))
 
 
+def keyed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanned records for steps that drop records without keys themselves.
+
+    Empty records have no keys, so skipping the empty-record filter changes
+    nothing for them and lets their scans read only the fields they use.
+    """
+    return _scan(spread(read_table(spark, folder, "sale_records")), drop_empty=False)
+
+
 def clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_rows(scanned(spark, folder), keep=["fetch_day"])
+    return cleaning.clean_rows(keyed_scan(spark, folder), keep=["fetch_day"])
 
 
 def staged_clean(spark: SparkSession, folder: str, task: str) -> DataFrame:
@@ -118,19 +127,19 @@ def null_key_rejects(spark, folder):
 
 
 def property_id_hash(spark, folder):
-    return cleaning.property_id_hash(scanned(spark, folder))
+    return cleaning.property_id_hash(keyed_scan(spark, folder))
 
 
 def parse_amounts(spark, folder):
-    return cleaning.parse_amounts(scanned(spark, folder))
+    return cleaning.parse_amounts(keyed_scan(spark, folder))
 
 
 def parse_recorded_dates(spark, folder):
-    return cleaning.parse_recorded_dates(scanned(spark, folder))
+    return cleaning.parse_recorded_dates(keyed_scan(spark, folder))
 
 
 def duplicate_deliveries(spark, folder):
-    return cleaning.duplicate_deliveries(scanned(spark, folder))
+    return cleaning.duplicate_deliveries(keyed_scan(spark, folder))
 
 
 def contested_days(spark, folder):
@@ -138,11 +147,11 @@ def contested_days(spark, folder):
 
 
 def unparseable_values(spark, folder):
-    return cleaning.unparseable_values(scanned(spark, folder))
+    return cleaning.unparseable_values(keyed_scan(spark, folder))
 
 
 def day_slice(spark, folder):
-    return _day_slice(scanned(spark, folder), busiest_day(clean(spark, folder)))
+    return _day_slice(keyed_scan(spark, folder), busiest_day(clean(spark, folder)))
 
 
 def api_day_fetch(spark, folder):

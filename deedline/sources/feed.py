@@ -30,22 +30,28 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def normalise_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+def normalise_fields(df: DataFrame, keep: list[str], drop_empty: bool = True) -> DataFrame:
     """`keep` columns plus the fourteen feed fields with null tokens turned into NULL.
 
-    Rows whose fourteen fields are all NULL are dropped.
+    With `drop_empty`, rows whose fourteen fields are all NULL are dropped.
     """
     fields = [nullify_tokens(F.col(c)).alias(c) for c in FEED_FIELDS]
-    return df.select(*keep, *fields).dropna(how="all", subset=FEED_FIELDS)
+    out = df.select(*keep, *fields)
+    return out.dropna(how="all", subset=FEED_FIELDS) if drop_empty else out
 
 
-def scan_feed_rows(records: DataFrame) -> DataFrame:
+def scan_feed_rows(records: DataFrame, drop_empty: bool = True) -> DataFrame:
     """Delivered records with null tokens as NULL and empty records dropped.
 
     Values other than null tokens are kept exactly as delivered. Re-deliveries
     stay: every ingest_seq is its own row.
+
+    The empty-record filter reads all fourteen fields, so no column below it
+    can be pruned. Cleaning drops every record without a date, town or
+    address, empty ones included, so its callers pass `drop_empty=False` and a
+    report over clean rows reads only the fields it uses.
     """
-    return normalise_fields(records, ["ingest_seq", "fetch_day"])
+    return normalise_fields(records, ["ingest_seq", "fetch_day"], drop_empty)
 
 
 def day_slice(scanned: DataFrame, day: _dt.date | str) -> DataFrame:
