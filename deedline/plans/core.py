@@ -224,7 +224,7 @@ def load_records(
         return [*tables, TASK_LOG]
 
     if checked is None:
-        # Everything was computed here: check the written versions, all rows.
+        # A first load (or one that only adds to the task log): check every written row.
         written = write_all()
         if written:
             assert_keys({name: wh.read_version(name, version) for name in written})
