@@ -42,6 +42,30 @@ def test_unparseable_values_on_odd_rows(spark):
     assert got.count() > 0
 
 
+# Steps that need no agent id on every record, so the odd tables (NULL
+# agents, repeated rows and keys, null tokens) run through them.
+ODD_SAFE = [
+    "scan_feed_rows",
+    "null_key_rejects",
+    "property_id_hash",
+    "parse_amounts",
+    "parse_recorded_dates",
+    "task_snapshot_flatten",
+    "task_args_parse",
+    "task_log_load",
+    "task_runtime_report",
+    "task_runtime_daily",
+    "run_durations",
+    "task_state_summary",
+]
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_query_matches_reference_sql_on_odd_rows(spark, name):
+    folder = data_dir("odd")
+    assert_same_rows(getattr(catalog, name)(spark, folder), folder, reference_sql(name))
+
+
 def test_cleaning_fails_on_a_missing_agent(spark):
     with pytest.raises(Exception, match="serial_number"):
         catalog.clean_stage(spark, data_dir("odd")).collect()
