@@ -96,15 +96,21 @@ def _semi(df: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
     return df.join(keys, "property_id", how).select(*df.columns)
 
 
-def _replace_properties(old: DataFrame, kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The kept rows and the rebuilt rows, in as many files as the stored table's scan.
-
-    The union alone would add the rebuilt rows' files to the table on every
-    load, so a table loaded daily would gather thousands of small files. The
-    coalesce merges partitions without a shuffle; the stored scan's partition
-    count follows its size (one partition per `maxPartitionBytes`).
+def in_files_of(old: DataFrame | None, df: DataFrame) -> DataFrame:
+    """`df`, the next version of table `old`, in as many files as `old`'s scan.
+
+    A new version made of the stored rows plus a union of new ones would add
+    the new rows' files on every load, so a table loaded daily would gather
+    thousands of small files. The coalesce merges partitions without a
+    shuffle; the stored scan's partition count follows its size (one
+    partition per `maxPartitionBytes`), so the file count grows with the data.
     """
-    return kept.unionByName(rebuilt).coalesce(max(1, old.rdd.getNumPartitions()))
+    return df if old is None else df.coalesce(max(1, old.rdd.getNumPartitions()))
+
+
+def _replace_properties(old: DataFrame, kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The kept rows and the rebuilt rows, in as many files as the stored table's scan."""
+    return in_files_of(old, kept.unionByName(rebuilt))
 
 
 class LoadResult:
@@ -200,8 +206,9 @@ def load_records(
                 else:
                     kept = _semi(old, touched, n_props, "left_anti")
                     tables[name] = _replace_properties(old, kept, rebuilt[name])
-            tables["agent_dim"] = dims.insert_if_absent(
-                wh.read("agent_dim", before=version), rebuilt["agent_dim"], ["serial_number"]
+            agents = wh.read("agent_dim", before=version)
+            tables["agent_dim"] = in_files_of(
+                agents, dims.insert_if_absent(agents, rebuilt["agent_dim"], ["serial_number"])
             )
             # Rows of untouched properties are copied unchanged from versions
             # that passed these checks, and every key of a per-property table
@@ -211,7 +218,8 @@ def load_records(
             checked = dict(rebuilt)
     log = None
     if polls_flat is not None:
-        log = load_task_log(wh.read(TASK_LOG, before=version), polls_flat)
+        logged = wh.read(TASK_LOG, before=version)
+        log = in_files_of(logged, load_task_log(logged, polls_flat))
         if checked is not None:
             checked[TASK_LOG] = log
 

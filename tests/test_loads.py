@@ -67,10 +67,11 @@ def test_daily_loads_do_not_add_files(spark, records, backfilled, scratch):
     wh = Warehouse(spark, scratch)
     days = sorted(r[0] for r in records.select("fetch_day").distinct().collect())
     core.load_records(wh, records.where(F.col("fetch_day") < F.lit(days[-3])))
-    files = {name: len(wh.read(name).inputFiles()) for name in core.PER_PROPERTY_TABLES}
+    grown = [*core.PER_PROPERTY_TABLES, "agent_dim"]
+    files = {name: len(wh.read(name).inputFiles()) for name in grown}
     for day in days[-3:]:
         core.load_records(wh, core.day_batch(records, day))
-        for name in core.PER_PROPERTY_TABLES:
+        for name in grown:
             now = len(wh.read(name).inputFiles())
             assert now <= files[name], f"{name} grew from {files[name]} to {now} files"
             files[name] = now
