@@ -2,10 +2,8 @@
 
 Each function takes a SparkSession and the folder holding the Parquet tables
 (`sale_records`, `feed_pages`, `task_polls`) and returns a DataFrame. Reports
-are lazy plans, except that reports reading the clean rows in several branches
-first write them once (`staged_clean`); jobs (loads and streams) write their
-tables under the shared folder named by `spark.checkpoint.dir` and return what
-they stored.
+are lazy plans; jobs (loads and streams) write their tables under the shared
+folder named by `spark.checkpoint.dir` and return what they stored.
 
 Where a task needs a day parameter, the function picks it from the data:
 `busiest_day` is the recording day with the most clean rows (the latest if
@@ -29,7 +27,6 @@ from deedline.sources import api_day_fetch as _api_day_fetch
 from deedline.sources import day_slice as _day_slice
 from deedline.sources import fetch_requests as _fetch_requests
 from deedline.sources import flatten_snapshots, read_table, scan_feed_rows as _scan
-from deedline.sources.feed import spread
 
 # Weights of the top-agents score: one property counts as much as 10,000 of
 # expected profit.
@@ -40,7 +37,7 @@ TOP_AGENT_WEIGHTS = (1.0, 0.0001)
 
 
 def scanned(spark: SparkSession, folder: str) -> DataFrame:
-    return _scan(spread(read_table(spark, folder, "sale_records")))
+    return _scan(read_table(spark, folder, "sale_records"))
 
 
 def keyed_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,31 +46,13 @@ def keyed_scan(spark: SparkSession, folder: str) -> DataFrame:
     Empty records have no keys, so skipping the empty-record filter changes
     nothing for them and lets their scans read only the fields they use.
     """
-    return _scan(spread(read_table(spark, folder, "sale_records")), drop_empty=False)
+    return _scan(read_table(spark, folder, "sale_records"), drop_empty=False)
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_rows(keyed_scan(spark, folder), keep=["fetch_day"])
 
 
-def staged_clean(spark: SparkSession, folder: str, task: str) -> DataFrame:
-    """Clean rows written once under the shared folder and read back.
-
-    For reports that read the clean rows more than once: each branch then
-    scans the written rows instead of cleaning the raw records again (a scan
-    and the deduplication and winner shuffles per branch). Column pruning
-    gives each branch a different projection, so Spark would not reuse one
-    branch's exchanges for another.
-    """
-    rows = clean(spark, folder)
-    if not _shared_base(spark):
-        # No shared folder configured: stay lazy and let each branch clean again.
-        return rows
-    path = f"{shared_folder(spark, task)}/clean_rows"
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def flat_polls(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_snapshots(read_table(spark, folder, "task_polls"))
 
@@ -167,23 +146,32 @@ def fetch_requests(spark, folder):
     return _fetch_requests(read_table(spark, folder, "feed_pages"))
 
 
-# ---------------------------------------------------------------- core tables (built in memory)
+# ---------------------------------------------------------------- core tables
+
+
+def _maintained(spark, folder, table: str) -> DataFrame:
+    """A stored core table after the last batch day was loaded into those of all days before."""
+    wh = Warehouse(spark, shared_folder(spark, table))
+    records, day = scanned(spark, folder), last_fetch_day(spark, folder)
+    core.backfill(wh, records.where(F.col("fetch_day") < F.lit(day)))
+    core.load_records(wh, core.day_batch(records, day))
+    return wh.read(table)
 
 
 def property_dim_load(spark, folder):
-    return dimensions.property_dim(clean(spark, folder))
+    return _maintained(spark, folder, "property_dim")
 
 
 def agent_dim_load(spark, folder):
-    return dimensions.agent_dim(clean(spark, folder))
+    return _maintained(spark, folder, "agent_dim")
 
 
 def fact_load(spark, folder):
-    return dimensions.fact_table(clean(spark, folder))
+    return _maintained(spark, folder, "fact_table")
 
 
 def bridge_load(spark, folder):
-    return dimensions.bridge(clean(spark, folder))
+    return _maintained(spark, folder, "agent_property_dim")
 
 
 def property_attributes(spark, folder):
@@ -210,8 +198,7 @@ def daily_load(spark, folder):
     records = scanned(spark, folder)
     day = last_fetch_day(spark, folder)
     core.backfill(wh, records.where(F.col("fetch_day") < F.lit(day)))
-    polls = flat_polls(spark, folder).where(F.col("polled_at") < F.lit(day + _dt.timedelta(days=2)))
-    core.load_records(wh, core.day_batch(records, day), polls_flat=polls)
+    core.load_records(wh, core.day_batch(records, day), polls_flat=flat_polls(spark, folder))
     return wh.read("sales_dim").select(*HISTORY_COLUMNS)
 
 
@@ -263,45 +250,45 @@ def open_versions(spark, folder):
 
 
 def history_as_of(spark, folder):
-    c = staged_clean(spark, folder, "history_as_of")
+    c = clean(spark, folder)
     return history.history_as_of(history.build_history(c), busiest_day(c))
 
 
 def touched_history(spark, folder):
-    c = staged_clean(spark, folder, "touched_history")
+    c = clean(spark, folder)
     state, batch = _history_state(c, busiest_day(c))
     return history.touched_history(state, batch)
 
 
 def previous_version_lookup(spark, folder):
-    c = staged_clean(spark, folder, "previous_version_lookup")
+    c = clean(spark, folder)
     state, batch = _history_state(c, busiest_day(c))
     return history.previous_version_lookup(state, batch)
 
 
 def scd2_close(spark, folder):
-    c = staged_clean(spark, folder, "scd2_close")
+    c = clean(spark, folder)
     day = busiest_day(c)
     state, batch = _history_state(c, day)
     return history.scd2_close(state, batch, day)
 
 
 def scd2_insert(spark, folder):
-    c = staged_clean(spark, folder, "scd2_insert")
+    c = clean(spark, folder)
     day = busiest_day(c)
     state, batch = _history_state(c, day)
     return history.scd2_insert(state, batch, day)
 
 
 def scd2_close_same_day(spark, folder):
-    c = staged_clean(spark, folder, "scd2_close_same_day")
+    c = clean(spark, folder)
     day = busiest_day(c)
     state, batch = _history_state(c, day)
     return history.scd2_close_same_day(history.scd2_insert(state, batch, day), batch, day)
 
 
 def scd2_close_same_day_literal(spark, folder):
-    c = staged_clean(spark, folder, "scd2_close_same_day_literal")
+    c = clean(spark, folder)
     day = busiest_day(c)
     state, batch = _history_state(c, day)
     inserted = history.scd2_insert(state, batch, day)
@@ -316,18 +303,18 @@ def not_ready_sales(spark, folder):
 # ---------------------------------------------------------------- checks
 
 
-def _core_in_memory(spark, folder, task: str) -> dict[str, DataFrame]:
-    tables = core.core_tables(staged_clean(spark, folder, task))
+def _core_in_memory(spark, folder) -> dict[str, DataFrame]:
+    tables = core.core_tables(clean(spark, folder))
     tables["tasks_logger"] = telemetry.task_log(flat_polls(spark, folder))
     return tables
 
 
 def primary_key_violations(spark, folder):
-    return checks.primary_key_violations(_core_in_memory(spark, folder, "primary_key_violations"))
+    return checks.primary_key_violations(_core_in_memory(spark, folder))
 
 
 def foreign_key_orphans(spark, folder):
-    return checks.foreign_key_orphans(_core_in_memory(spark, folder, "foreign_key_orphans"))
+    return checks.foreign_key_orphans(_core_in_memory(spark, folder))
 
 
 def property_id_collisions(spark, folder):
@@ -349,23 +336,23 @@ def missed_by_daily_fetch(spark, folder):
 # ---------------------------------------------------------------- analyst marts
 
 
-def _bridge_and_properties(spark, folder, task: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    c = staged_clean(spark, folder, task)
+def _bridge_and_properties(spark, folder) -> tuple[DataFrame, DataFrame, DataFrame]:
+    c = clean(spark, folder)
     return dimensions.agent_dim(c), dimensions.bridge(c), dimensions.property_dim(c)
 
 
 def agent_profile(spark, folder):
-    _, bridge, props = _bridge_and_properties(spark, folder, "agent_profile")
+    _, bridge, props = _bridge_and_properties(spark, folder)
     return marts.agent_profile(bridge, props)
 
 
 def agent_profile_literal(spark, folder):
-    agents, bridge, props = _bridge_and_properties(spark, folder, "agent_profile_literal")
+    agents, bridge, props = _bridge_and_properties(spark, folder)
     return marts.agent_profile_literal(agents, bridge, props)
 
 
 def town_rank_per_agent_year(spark, folder):
-    _, bridge, props = _bridge_and_properties(spark, folder, "town_rank_per_agent_year")
+    _, bridge, props = _bridge_and_properties(spark, folder)
     return marts.town_rank_per_agent_year(bridge, props)
 
 
@@ -395,11 +382,11 @@ def value_segments(spark, folder):
 
 def top_agents_weighted(spark, folder):
     w1, w2 = TOP_AGENT_WEIGHTS
-    return marts.top_agents_weighted(staged_clean(spark, folder, "top_agents_weighted"), w1, w2)
+    return marts.top_agents_weighted(clean(spark, folder), w1, w2)
 
 
 def agent_town_distribution(spark, folder):
-    return marts.agent_town_distribution(staged_clean(spark, folder, "agent_town_distribution"))
+    return marts.agent_town_distribution(clean(spark, folder))
 
 
 def expected_profit_by_property(spark, folder):

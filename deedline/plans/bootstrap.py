@@ -65,8 +65,8 @@ def create_tables_if_absent(wh: Warehouse) -> list[str]:
     missing = [name for name in TABLE_SCHEMAS if not wh.exists(name)]
     if not missing:
         return []
-    version = wh.next_version()
+    load = wh.begin()
     for name in missing:
-        wh.write(name, wh.spark.createDataFrame([], TABLE_SCHEMAS[name]), version)
-    wh.commit(version)
+        load.write(name, wh.spark.createDataFrame([], TABLE_SCHEMAS[name]))
+    load.commit()
     return missing

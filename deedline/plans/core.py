@@ -5,14 +5,14 @@ Every core table is a function of the clean rows of each property taken alone
 (history, property row, facts and bridge rows), plus the set of agents. So a
 load only has to:
 
-1. type the batch, failing before any write on a bad value;
-2. append the records whose ingest_seq is not stored yet to the typed record
-   store (an append table, partitioned by fetch month);
+1. type the batch, failing on a bad value before anything is published;
+2. add the records whose ingest_seq is not stored yet to the typed record
+   store (partitioned by fetch month);
 3. take the properties of those new records and re-clean all their records,
    old and new, which re-runs deduplication and the day winners;
-4. rebuild those properties' history, dimension, fact and bridge rows, and
-   keep every other property's rows as stored;
-5. check primary and foreign keys, write new table versions, commit.
+4. check the keys of those properties' history, dimension, fact and bridge rows
+   and write these rows alone, as replacements;
+5. publish all of it at once.
 
 A replayed batch adds no new records, so nothing changes. A late or older
 batch rebuilds its properties from all their records, so the result always
@@ -22,7 +22,6 @@ equals a backfill of everything loaded so far, whatever the order of batches.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +30,9 @@ from deedline.operators import dimensions as dims
 from deedline.operators.checks import LoadCheckError, assert_keys
 from deedline.operators.cleaning import deduplicate, type_rows, unparseable_values
 from deedline.operators.history import build_history
-from deedline.operators.telemetry import load_task_log
-from deedline.plans.warehouse import Warehouse
+from deedline.operators.telemetry import task_log
+from deedline.plans.warehouse import Load, Warehouse
 from deedline.schemas import CLEAN_COLUMNS
-from deedline.sources.feed import spread
 
 CORE_TABLES = ["property_dim", "agent_dim", "fact_table", "agent_property_dim", "sales_dim"]
 PER_PROPERTY_TABLES = ["property_dim", "fact_table", "agent_property_dim", "sales_dim"]
@@ -44,10 +42,6 @@ STAGE = "stage_table"
 BATCH = "batch_rows"
 TASK_LOG = "tasks_logger"
 
-# Largest number of touched property ids joined by broadcast; above it the
-# rebuild uses a shuffle join. 4M longs is about 32 MB.
-BROADCAST_KEY_LIMIT = 4_000_000
-
 
 def core_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The five core tables of a set of clean rows."""
@@ -67,15 +61,14 @@ def validate_batch(scanned: DataFrame) -> None:
         raise LoadCheckError(f"values that cannot be typed: {bad}")
 
 
-def _write_typed(write, scanned: DataFrame) -> None:
+def _typed(write, scanned: DataFrame) -> DataFrame:
     """Run a write whose plan types the records; a bad value becomes a LoadCheckError.
 
     Typing is strict, so the write fails on the first bad value. It writes
-    only into the job's uncommitted version, so the stored tables stay as they
-    were.
+    only into the load's own folder, so the stored tables stay as they were.
     """
     try:
-        write()
+        return write()
     except Exception as error:
         text = str(error)
         if "cannot parse" in text or "NULL serial_number" in text:
@@ -89,166 +82,103 @@ def typed_batch(scanned: DataFrame) -> DataFrame:
     return type_rows(scanned, keep=["fetch_day"]).withColumn("fetch_month", F.trunc("fetch_day", "month"))
 
 
-def _semi(df: DataFrame, keys: DataFrame, n_keys: int, how: str) -> DataFrame:
-    """Semi or anti join on property_id; broadcast only below a counted size."""
-    if n_keys <= BROADCAST_KEY_LIMIT:
-        keys = F.broadcast(keys)
-    return df.join(keys, "property_id", how).select(*df.columns)
-
-
-def in_files_of(old: DataFrame | None, df: DataFrame) -> DataFrame:
-    """`df`, the next version of table `old`, in as many files as `old`'s scan.
-
-    A new version made of the stored rows plus a union of new ones would add
-    the new rows' files on every load, so a table loaded daily would gather
-    thousands of small files. The coalesce merges partitions without a
-    shuffle; the stored scan's partition count follows its size (one
-    partition per `maxPartitionBytes`), so the file count grows with the data.
-    """
-    return df if old is None else df.coalesce(max(1, old.rdd.getNumPartitions()))
-
-
-def _replace_properties(old: DataFrame, kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The kept rows and the rebuilt rows, in as many files as the stored table's scan."""
-    return in_files_of(old, kept.unionByName(rebuilt))
-
-
 class LoadResult:
-    def __init__(self, version: int, new_rows: int, properties: int, skipped: bool):
-        self.version = version
+    def __init__(self, new_rows: int, skipped: bool):
         self.new_rows = new_rows
-        self.properties = properties
         self.skipped = skipped
 
     def __repr__(self) -> str:
-        return (
-            f"LoadResult(version={self.version}, new_rows={self.new_rows}, "
-            f"properties={self.properties}, skipped={self.skipped})"
-        )
+        return f"LoadResult(new_rows={self.new_rows}, skipped={self.skipped})"
+
+
+def _new_records(load: Load, scanned: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The typed batch, those of its records that are not stored yet, and their number."""
+    typed = typed_batch(scanned)
+    batch = _typed(lambda: load.keep(BATCH, typed), scanned)
+    stored = load.read(TYPED_STORE)
+    fresh = batch
+    if stored is not None:
+        months = [r[0] for r in batch.select("fetch_month").distinct().collect()]
+        same_month = F.col("fetch_month").isin([m for m in months if m is not None])
+        if None in months:
+            same_month = same_month | F.col("fetch_month").isNull()
+        fresh = batch.join(stored.where(same_month).select("ingest_seq"), "ingest_seq", "left_anti")
+    added = load.keep(TYPED_STORE, fresh.hint("rebalance", "fetch_month"), partition_by=["fetch_month"])
+    return batch, added, added.count()
 
 
 def load_records(
     wh: Warehouse,
     scanned: DataFrame,
-    version: int | None = None,
     polls_flat: DataFrame | None = None,
-    validate: bool = False,
+    stream: str | None = None,
+    batch_id: int | None = None,
+    also: dict[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Load a batch of scanned records (any days, any order) into the core tables.
 
     `scanned` has ingest_seq, fetch_day and the fourteen feed fields (see
-    scan_feed_rows). An empty batch writes nothing. `polls_flat`, when given,
-    is appended to the task log as the last step. With `version`, the load
-    writes that version number, so a retry of the same batch rewrites its own
-    output instead of adding to it.
-
-    The batch is parsed and typed once, into the job's own folder; a NULL
-    agent or a value that does not parse stops the job there. Tables are then
-    computed once, written to the job's uncommitted version, checked (primary
-    and foreign keys: all rows on a first load, the rebuilt rows on later
-    ones), and only then committed: a failed job leaves every stored table as
-    it was. `validate` adds a separate validation pass before the first write.
+    scan_feed_rows). An empty batch publishes nothing. `polls_flat`, when given,
+    is added to the task log as the last step. With `stream` and `batch_id`,
+    the batch is loaded once however often it is retried. `also` has rows to
+    add to other tables in the same commit.
+
+    The batch is typed once, into the load's own folder; a NULL agent or a
+    value that does not parse stops the load there. Keys are checked on the
+    rows to be written before any table gets them. A load that fails leaves
+    every stored table as it was, and can simply be run again.
     """
-    version = version or wh.next_version()
-    if wh.is_committed(version):
-        return LoadResult(version, 0, 0, skipped=True)
-    if validate:
-        validate_batch(scanned)
-    typed = typed_batch(spread(scanned))
-
-    stored = wh.read_appended(TYPED_STORE, before=version)
-    if stored is None:
-        # First load: every record is new, so the typed batch is the store's first part.
-        _write_typed(
-            lambda: wh.append(TYPED_STORE, typed.hint("rebalance", "fetch_month"), version, partition_by=["fetch_month"]),
-            scanned,
-        )
-        batch = added = wh.read_appended_version(TYPED_STORE, version, schema=typed.schema)
-        n_new = added.count()
-        if n_new == 0:
-            return LoadResult(version, 0, 0, skipped=True)
-    else:
-        _write_typed(lambda: wh.write(BATCH, typed, version), scanned)
-        batch = wh.read_version(BATCH, version)
-        months = [r[0] for r in batch.select("fetch_month").distinct().collect()]
-        if not months:
-            return LoadResult(version, 0, 0, skipped=True)
-        seen = stored.where(F.col("fetch_month").isin(months)).select("ingest_seq")
-        new_rows = batch.join(seen, "ingest_seq", "left_anti")
-        wh.append(TYPED_STORE, new_rows.hint("rebalance", "fetch_month"), version, partition_by=["fetch_month"])
-        added = wh.read_appended_version(TYPED_STORE, version, schema=typed.schema)
-        n_new = added.count()
-
-    checked: dict[str, DataFrame] | None = None
-    side: dict[str, DataFrame] = {}
-    n_props = 0
-    if stored is None:
-        # The batch is everything loaded: its clean rows are the stage and the rebuild scope.
-        wh.write(STAGE, deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day"), version)
-        tables = core_tables(wh.read_version(STAGE, version))
-        n_props = -1
-    else:
-        # The stage holds the batch's own clean rows, as a daily run sees them.
-        # Nothing below reads it, so it is written together with the tables.
-        side[STAGE] = deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day")
-        tables = {}
-        if n_new > 0:
-            touched = added.select("property_id").distinct()
-            n_props = touched.count()
-            scope = _semi(stored.unionByName(added), touched, n_props, "left_semi")
-            # Written once so the five tables below read clean rows instead of recomputing them.
-            wh.write(REBUILT, deduplicate(scope), version)
-            rebuilt = core_tables(wh.read_version(REBUILT, version))
-            for name in PER_PROPERTY_TABLES:
-                old = wh.read(name, before=version)
-                if old is None:
-                    tables[name] = rebuilt[name]
-                else:
-                    kept = _semi(old, touched, n_props, "left_anti")
-                    tables[name] = _replace_properties(old, kept, rebuilt[name])
-            agents = wh.read("agent_dim", before=version)
-            tables["agent_dim"] = in_files_of(
-                agents, dims.insert_if_absent(agents, rebuilt["agent_dim"], ["serial_number"])
-            )
-            # Rows of untouched properties are copied unchanged from versions
-            # that passed these checks, and every key of a per-property table
-            # holds property_id, so kept and rebuilt rows cannot share a key.
-            # New agents are added only when absent. Checking the rebuilt rows
-            # is therefore enough, and its cost follows the batch, not the tables.
-            checked = dict(rebuilt)
-    log = None
+    load = wh.begin(stream, batch_id)
+    if load is None:
+        return LoadResult(0, skipped=True)
+    first = load.read(TYPED_STORE) is None
+    batch, added, n_new = _new_records(load, scanned)
+    if batch.isEmpty():
+        return LoadResult(0, skipped=True)
+
+    writes = [lambda: load.write(STAGE, deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day"))]
+    if n_new:
+        load.add(TYPED_STORE)
+        touched = None
+        scope = added
+        if not first:
+            touched = load.replaces(added)
+            scope = load.read(TYPED_STORE).unionByName(added).join(touched, "property_id", "left_semi")
+        tables = core_tables(load.keep(REBUILT, deduplicate(scope)))
+        # All keys of a per-property table hold property_id, so rebuilt rows
+        # cannot share a key with rows of other properties.
+        assert_keys(tables)
+        agents = load.read("agent_dim")
+        if agents is not None:
+            tables["agent_dim"] = tables["agent_dim"].join(agents, "serial_number", "left_anti")
+        for name, table in tables.items():
+            table = table.hint("rebalance")
+            if first:
+                writes.append(lambda name=name, table=table: load.write(name, table))
+            elif name in PER_PROPERTY_TABLES:
+                writes.append(lambda name=name, table=table: load.replace(name, table, touched))
+            else:
+                writes.append(lambda name=name, table=table: load.append(name, table))
+    for name, rows in (also or {}).items():
+        writes.append(lambda name=name, rows=rows: load.append(name, rows))
+    load.together(*writes)
     if polls_flat is not None:
-        logged = wh.read(TASK_LOG, before=version)
-        log = in_files_of(logged, load_task_log(logged, polls_flat))
-        if checked is not None:
-            checked[TASK_LOG] = log
-
-    def write_all() -> list[str]:
-        wh.write_many({**tables, **side}, version)
-        if log is None:
-            return list(tables)
-        # The task log is the last step of a load, after the core tables.
-        wh.write(TASK_LOG, log, version)
-        return [*tables, TASK_LOG]
-
-    if checked is None:
-        # A first load (or one that only adds to the task log): check every written row.
-        written = write_all()
-        if written:
-            assert_keys({name: wh.read_version(name, version) for name in written})
-    else:
-        # The checks read the rebuilt rows, not the written files, so they run beside the writes.
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            check = pool.submit(assert_keys, checked)
-            write_all()
-        check.result()
-    wh.commit(version)
-    return LoadResult(version, n_new, n_props, skipped=False)
-
-
-def backfill(wh: Warehouse, scanned: DataFrame, version: int | None = None) -> LoadResult:
+        add_tasks(load, polls_flat)
+    load.commit()
+    return LoadResult(n_new, skipped=False)
+
+
+def add_tasks(load: Load, polls_flat: DataFrame) -> None:
+    """Add the tasks that the log lacks, each with the values of its earliest poll."""
+    fresh, logged = task_log(polls_flat), load.read(TASK_LOG)
+    if logged is not None:
+        fresh = fresh.join(logged.select("task_uuid"), "task_uuid", "left_anti")
+    assert_keys({TASK_LOG: load.append(TASK_LOG, fresh.hint("rebalance"))})
+
+
+def backfill(wh: Warehouse, scanned: DataFrame) -> LoadResult:
     """Build every core table from all delivered records in one pass."""
-    return load_records(wh, scanned, version=version)
+    return load_records(wh, scanned)
 
 
 def read_core(wh: Warehouse) -> dict[str, DataFrame]:

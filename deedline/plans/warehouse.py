@@ -1,156 +1,187 @@
-"""A folder of versioned Parquet tables with an all-or-nothing commit per job.
+"""A folder of Parquet tables that jobs change all or nothing.
 
 Parquet files cannot be updated in place, and a Spark job must not overwrite a
-path it is reading. Each loading job therefore writes every table it changes
-to a new version folder, `<root>/<table>/v<N>`, and then commits version N by
-creating `<root>/_commits/v<N>`. Readers see, per table, the newest version
-whose job committed. A job that dies half-way leaves only uncommitted folders,
-which the next run with the same version number replaces.
+path it is reading. So every load writes new folders with names of its own,
+`<root>/<table>/part=<number>-<id>`, and then publishes them with one manifest,
+`<root>/_commits/<number>.json`. The manifest lists exactly the parts that make
+up each table. Whatever else lies in the folders, such as the output of a load
+that died, belongs to no table and is never read.
 
-Two kinds of table:
-
-- snapshot tables: each version holds the whole table;
-- append tables: each version holds the rows added by that job, stored as
-  partition `version=N` of one folder; the table is the union of all
-  committed versions, read as one scan that prunes uncommitted partitions
-  (used for the typed record store, which only ever grows).
+A load can give a table new contents, add rows to it, or replace the rows of
+some properties. For the last, it writes only the new rows and the ids of those
+properties; of a property's rows, a reader takes those of the newest part that
+names it. After `MERGE_AFTER` parts, a load writes the table whole again.
 
 Paths are Hadoop paths, so the root may be on HDFS or an object store.
 """
 
 from __future__ import annotations
 
-import re
+import json
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{10})$")
-_APPENDED = re.compile(r"^version=(\d+)$")
+MERGE_AFTER = 16
+REPLACED = "replaced_properties"
+
+
+class ConcurrentLoadError(RuntimeError):
+    """Another load changed a table that this load had started from."""
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
+        self._jvm = spark.sparkContext._jvm
+        self._fs = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    # ------------------------------------------------------------ listing
+    def _path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}" if name else self.root)
 
-    def _versions_in(self, folder: str) -> list[int]:
-        path = self._Path(folder)
-        if not self._fs.exists(path):
+    # ------------------------------------------------------------ manifests
+
+    def _numbers(self) -> list[int]:
+        folder = self._path("_commits")
+        if not self._fs.exists(folder):
             return []
-        out = []
-        for status in self._fs.listStatus(path):
-            m = _VERSION.match(status.getPath().getName())
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def committed(self) -> list[int]:
-        return self._versions_in(f"{self.root}/_commits")
-
-    def next_version(self) -> int:
-        done = self.committed()
-        return (done[-1] + 1) if done else 1
-
-    def _table_versions(self, name: str, before: int | None) -> list[int]:
-        done = set(self.committed())
-        return [
-            v
-            for v in self._versions_in(f"{self.root}/{name}")
-            if v in done and (before is None or v < before)
-        ]
-
-    def _folder(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:010d}"
+        names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
+        return sorted(int(name[:-5]) for name in names if name.endswith(".json"))
+
+    def _manifest(self, number: int) -> dict | None:
+        """The manifest of that number; None if it was never written to its end."""
+        stream = self._fs.open(self._path(f"_commits/{number:010d}.json"))
+        try:
+            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except ValueError:
+            return None
+        finally:
+            stream.close()
+
+    def state(self) -> dict:
+        """The newest manifest: the parts of each table and the last batch of each stream."""
+        for number in reversed(self._numbers()):
+            if manifest := self._manifest(number):
+                return manifest
+        return {"tables": {}, "keyed": {}, "batches": {}}
+
+    def commits(self) -> int:
+        """How many loads have been published."""
+        return sum(self._manifest(number) is not None for number in self._numbers())
+
+    def publish(self, manifest: dict) -> None:
+        numbers = self._numbers()
+        number = numbers[-1] + 1 if numbers else 1
+        stream = self._fs.create(self._path(f"_commits/{number:010d}.json"), False)
+        stream.write(bytearray(json.dumps(manifest).encode()))
+        stream.close()
 
     # ------------------------------------------------------------ reading
 
-    def exists(self, name: str, before: int | None = None) -> bool:
-        return bool(self._table_versions(name, before))
+    def exists(self, name: str) -> bool:
+        return name in self.state()["tables"]
 
-    def read(self, name: str, before: int | None = None) -> DataFrame | None:
-        """Current snapshot of a table (as of commits below `before`); None if never written."""
-        versions = self._table_versions(name, before)
-        if not versions:
-            return None
-        return self.spark.read.parquet(self._folder(name, versions[-1]))
-
-    def read_appended(self, name: str, before: int | None = None) -> DataFrame | None:
-        """All committed parts of an append table (as of commits below `before`)."""
-        done = [v for v in self.committed() if before is None or v < before]
-        present = set(self._appended_versions(name))
-        versions = [v for v in done if v in present]
-        if not versions:
-            return None
-        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
-        return df.where(F.col("version").isin(versions)).drop("version")
+    def read(self, name: str) -> DataFrame | None:
+        """A table as last published; None if it was never written."""
+        return self.read_from(self.state(), name)
 
-    def _appended_versions(self, name: str) -> list[int]:
-        path = self._Path(f"{self.root}/{name}")
-        if not self._fs.exists(path):
-            return []
-        out = []
-        for status in self._fs.listStatus(path):
-            m = _APPENDED.match(status.getPath().getName())
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def read_appended_version(self, name: str, version: int, schema=None) -> DataFrame:
-        """The rows one job added to an append table, committed or not.
-
-        Pass the schema when the job may have added no rows (then no file exists).
-        """
+    def read_from(self, state: dict, name: str) -> DataFrame | None:
+        parts = state["tables"].get(name)
+        if not parts:
+            return None
+        rows = self.read_parts(name, parts)
+        later = [part for part in state["tables"].get(REPLACED, []) if part > parts[0]]
+        if not later or not state["keyed"].get(name):
+            return rows.drop("part")
+        newest = self.read_parts(REPLACED, later).groupBy("property_id").agg(F.max("part").alias("newest"))
+        columns = [column for column in rows.columns if column != "part"]
+        joined = rows.join(newest, "property_id", "left")
+        return joined.where(F.coalesce("newest", "part") == F.col("part")).select(*columns)
+
+    def read_parts(self, name: str, parts: list[str], schema=None) -> DataFrame:
+        """Rows of some parts of a table with the column part, published or not."""
+        base = f"{self.root}/{name}"
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.root}/{name}/version={version}")
-
-    def read_version(self, name: str, version: int) -> DataFrame:
-        """One version folder of a table, committed or not (used by the job writing it)."""
-        return self.spark.read.parquet(self._folder(name, version))
+        return reader.option("basePath", base).parquet(*(f"{base}/part={part}" for part in parts))
 
     # ------------------------------------------------------------ writing
 
-    def write(self, name: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
-        """Write a table version; it becomes visible when `version` is committed."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._folder(name, version))
-
-    def write_many(self, tables: dict[str, DataFrame], version: int) -> None:
-        """Write several table versions as concurrent Spark jobs.
-
-        The tables of one load are independent plans; submitting them together
-        lets the scheduler run their tasks side by side instead of leaving
-        cores idle while a small job starts or finishes. The first failure is
-        raised once all writes have ended; nothing is visible before commit.
-        """
-        if len(tables) <= 1:
-            for name, df in tables.items():
-                self.write(name, df, version)
-            return
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = [pool.submit(self.write, name, df, version) for name, df in tables.items()]
-        for future in futures:
-            future.result()
-
-    def append(self, name: str, df: DataFrame, version: int, partition_by: list[str] | None = None) -> None:
-        """Write the rows a job adds to an append table, as partition version=N."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/version={version}")
-
-    def commit(self, version: int) -> None:
-        marker = self._Path(f"{self.root}/_commits/v{version:010d}")
-        self._fs.mkdirs(marker)
-
-    def is_committed(self, version: int) -> bool:
-        return version in set(self.committed())
+    def begin(self, stream: str | None = None, batch: int | None = None) -> Load | None:
+        """Start a load. With `stream` and `batch`, None if that batch is already loaded."""
+        state = self.state()
+        if stream is not None and state["batches"].get(stream, -1) >= batch:
+            return None
+        return Load(self, state, stream, batch)
+
+
+class Load:
+    """One load: reads the tables as they were at its start, writes new parts, publishes them once."""
+
+    def __init__(self, warehouse: Warehouse, start: dict, stream: str | None, batch: int | None):
+        self.warehouse, self.start, self.stream, self.batch = warehouse, start, stream, batch
+        numbers = warehouse._numbers()
+        self.part = f"{(numbers[-1] if numbers else 0) + 1:010d}-{uuid.uuid4().hex[:12]}"
+        self.changes: dict[str, list[str]] = {}
+        self.keyed: dict[str, bool] = {}
+
+    def read(self, name: str) -> DataFrame | None:
+        return self.warehouse.read_from(self.start, name)
+
+    def keep(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write rows to this load's own part of `name` and return them as read back; publishes nothing."""
+        df.write.parquet(f"{self.warehouse.root}/{name}/part={self.part}", partitionBy=partition_by)
+        return self.warehouse.read_parts(name, [self.part], df.schema).select(*df.columns)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Give a table new contents."""
+        rows = self.keep(name, df)
+        self.changes[name] = [self.part]
+        return rows
+
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Add rows to a table; returns the rows added."""
+        rows = self.keep(name, df, partition_by)
+        self.add(name)
+        return rows
+
+    def add(self, name: str) -> None:
+        """Add the rows that this load has kept under `name` to that table."""
+        self.changes[name] = [*self.start["tables"].get(name, []), self.part]
+
+    def replace(self, name: str, df: DataFrame, properties: DataFrame) -> None:
+        """Replace the rows of `properties` (property_id, as given to `replaces`) by `df`."""
+        old = self.start["tables"].get(name, [])
+        self.keyed[name] = True
+        if old and len(old) < MERGE_AFTER:
+            self.append(name, df)
+        else:
+            rest = self.read(name)
+            whole = df if rest is None else rest.join(properties, "property_id", "left_anti").select(*df.columns).unionByName(df)
+            self.write(name, whole.hint("rebalance"))
+
+    def replaces(self, properties: DataFrame) -> DataFrame:
+        """Name the properties whose rows this load replaces."""
+        return self.append(REPLACED, properties.select("property_id").distinct())
+
+    def together(self, *writes: Callable[[], object]) -> None:
+        """Run several writes as concurrent Spark jobs; the first failure is raised once all have ended."""
+        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+            running = [pool.submit(write) for write in writes]
+        for write in running:
+            write.result()
+
+    def commit(self) -> None:
+        """Publish what this load wrote, beside what others have published meanwhile."""
+        now = self.warehouse.state()
+        for name in self.changes:
+            if now["tables"].get(name) != self.start["tables"].get(name):
+                raise ConcurrentLoadError(f"{name} was changed by another load")
+        batches = dict(now["batches"])
+        if self.stream is not None:
+            batches[self.stream] = self.batch
+        tables = {**now["tables"], **self.changes}
+        self.warehouse.publish({"tables": tables, "keyed": {**now.get("keyed", {}), **self.keyed}, "batches": batches})

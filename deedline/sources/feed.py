@@ -16,20 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cores when the input has fewer partitions.
-
-    A small input in one file (one Parquet row group, one micro-batch file)
-    would otherwise be parsed and typed by a single task. Inputs that already
-    come in enough partitions are left as they are, so large scans are never
-    shuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def normalise_fields(df: DataFrame, keep: list[str], drop_empty: bool = True) -> DataFrame:
     """`keep` columns plus the fourteen feed fields with null tokens turned into NULL.
 

@@ -8,56 +8,48 @@ from pyspark.sql import functions as F
 from deedline.schemas import FEED_FIELDS
 from deedline.sources.feed import normalise_fields
 
-RAW_SCHEMA = ", ".join(f"{f} string" for f in FEED_FIELDS)
+RAW_SCHEMA = ", ".join(f"{f} string" for f in [*FEED_FIELDS, "_malformed"])
 
-# Largest number of input files whose (path, rank) table is broadcast; above
-# it the ranks are joined with a shuffle. A row is a path and a long, so 1M
-# files make a table of roughly 100-200 MB at most.
-FILE_BROADCAST_LIMIT = 1_000_000
 
+def read_feed_csv(spark: SparkSession, paths: list[str] | str, line_breaks: bool = True) -> DataFrame:
+    """Delivered records from a full-history CSV export, the fourteen fields named by position.
 
-def _join_ranks(rows: DataFrame, ranks: DataFrame, on: str, n_files: int) -> DataFrame:
-    """Attach per-file ranks; broadcast only when the file count (known from the listing) is small."""
-    if n_files <= FILE_BROADCAST_LIMIT:
-        ranks = F.broadcast(ranks)
-    return rows.join(ranks, on)
+    Every field is read as text; quoted fields may hold commas, doubled quotes
+    and line breaks. Null tokens become NULL and rows with all fields NULL are
+    dropped. A header or data line with other than fourteen fields fails the
+    read.
 
-
-def read_feed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Delivered records from headed CSV files, the fourteen fields named by position.
-
-    Every field is read as text with a fixed schema (no inference); quoted
-    fields may hold commas, doubled quotes and line breaks. Null tokens become
-    NULL and rows with all fields NULL are dropped. Each file is parsed whole
-    by one task (files are read in parallel), which keeps each row's arrival
-    position exact: `ingest_seq` packs the file's rank in name order with the
-    row's position in the file, taken on the scan itself, before any shuffle.
+    `ingest_seq` is the line's number in the whole export, files taken in name
+    order. So a record keeps its number when the export is delivered again, cut
+    into other files or followed by a longer one, and loading it twice adds
+    nothing. A file that may have line breaks in its fields is read by one
+    task; with `line_breaks` off, large files are split.
     """
     raw = (
         spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
+        .option("columnNameOfCorruptRecord", "_malformed")
+        .option("multiLine", line_breaks)
         .option("quote", '"')
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
         .csv(paths)
     )
-    # With multiLine each file is one partition, so the id increases along the file.
-    positioned = raw.select(
+    message = F.concat(F.lit(f"export line without {len(FEED_FIELDS)} fields: "), F.substring("_malformed", 1, 200))
+    # Rows of one block of a file follow each other, so their ids do too.
+    placed = raw.select(
         F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *FEED_FIELDS,
-    )
-    # One row per file: the rank is a window over the distinct file names,
-    # and the join is a broadcast when the listing holds few enough files.
-    ranked = positioned.select("_file").distinct().select("_file", F.dense_rank().over(Window.orderBy("_file")).alias("_rank"))
-    row_bits = (1 << 33) - 1
-    ordered = _join_ranks(positioned, ranked, "_file", len(raw.inputFiles())).select(
-        (F.shiftleft(F.col("_rank").cast("long"), 33) + F.col("_pos").bitwiseAND(F.lit(row_bits))).alias("ingest_seq"),
-        F.lit(None).cast("date").alias("fetch_day"),
-        *FEED_FIELDS,
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.when(F.col("_malformed").isNotNull(), F.raise_error(message)).otherwise(F.col(FEED_FIELDS[0])).alias(FEED_FIELDS[0]),
+        *FEED_FIELDS[1:],
     )
-    return normalise_fields(ordered, ["ingest_seq", "fetch_day"])
+    blocks = placed.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    data_lines = F.col("_lines") - (F.col("_block") == 0).cast("long")
+    blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum(data_lines).over(earlier), F.lit(0)).alias("_before"))
+    line = F.col("_id") - F.col("_first") + (F.col("_block") != 0).cast("long")
+    numbered = placed.join(blocks, ["_file", "_block"]).withColumn("_line", line).where("_line > 0")
+    numbered = numbered.select((F.col("_before") + F.col("_line")).alias("ingest_seq"), F.lit(None).cast("date").alias("fetch_day"), *FEED_FIELDS)
+    return normalise_fields(numbered, ["ingest_seq", "fetch_day"])
 
 
 def read_snapshot_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -73,7 +65,7 @@ def read_snapshot_files(spark: SparkSession, paths: list[str] | str) -> DataFram
     )
     # Rank the file names alone (one small row per file), then attach the ids.
     ids = files.select("path").distinct().select("path", F.dense_rank().over(Window.orderBy("path")).alias("poll_id"))
-    return _join_ranks(files, ids, "path", len(files.inputFiles())).select(
+    return files.join(ids, "path").select(
         F.col("poll_id").cast("long").alias("poll_id"),
         F.col("modified").cast("timestamp_ntz").alias("polled_at"),
         F.lit(200).alias("http_status"),

@@ -11,7 +11,7 @@ from deedline import catalog
 from deedline.operators import telemetry
 from deedline.operators.checks import LoadCheckError
 from deedline.plans import core, feed_jobs
-from deedline.plans.warehouse import Warehouse
+from deedline.plans.warehouse import REPLACED, ConcurrentLoadError, Load, Warehouse
 from deedline.schemas import FEED_FIELDS, HISTORY_COLUMNS
 from deedline.sources import api_day_fetch, read_table
 from deedline.streaming import start_core_stream
@@ -63,18 +63,19 @@ def test_late_day_rebuilds_its_properties(spark, records, backfilled, scratch):
     _assert_same_tables(wh, backfilled)
 
 
-def test_daily_loads_do_not_add_files(spark, records, backfilled, scratch):
+def test_daily_loads_write_their_own_rows_and_merge_now_and_then(spark, records, backfilled, scratch, monkeypatch):
+    monkeypatch.setattr("deedline.plans.warehouse.MERGE_AFTER", 3)
     wh = Warehouse(spark, scratch)
     days = sorted(r[0] for r in records.select("fetch_day").distinct().collect())
-    core.load_records(wh, records.where(F.col("fetch_day") < F.lit(days[-3])))
-    grown = [*core.PER_PROPERTY_TABLES, "agent_dim"]
-    files = {name: len(wh.read(name).inputFiles()) for name in grown}
-    for day in days[-3:]:
+    core.load_records(wh, records.where(F.col("fetch_day") < F.lit(days[-4])))
+    whole, parts = wh.read("sales_dim").count(), []
+    for day in days[-4:]:
         core.load_records(wh, core.day_batch(records, day))
-        for name in grown:
-            now = len(wh.read(name).inputFiles())
-            assert now <= files[name], f"{name} grew from {files[name]} to {now} files"
-            files[name] = now
+        names = wh.state()["tables"]["sales_dim"]
+        parts.append(len(names))
+        if len(names) > 1:
+            assert wh.read_parts("sales_dim", names[-1:]).count() < whole / 4
+    assert parts == [2, 3, 1, 2]
     _assert_same_tables(wh, backfilled)
 
 
@@ -85,8 +86,7 @@ def test_daily_load_appends_the_task_log_in_the_same_commit(spark, records, scra
     core.backfill(wh, records.where(F.col("fetch_day") < F.lit(day)))
     result = core.load_records(wh, core.day_batch(records, day), polls_flat=polls)
     assert_same_frames(wh.read(core.TASK_LOG), telemetry.task_log(polls))
-    assert wh.is_committed(result.version)
-    assert wh.read_version(core.TASK_LOG, result.version).count() == wh.read(core.TASK_LOG).count()
+    assert wh.commits() == 2 and result.new_rows
     # Replaying the day adds no task twice.
     core.load_records(wh, core.day_batch(records, day), polls_flat=polls)
     assert_same_frames(wh.read(core.TASK_LOG), telemetry.task_log(polls))
@@ -95,26 +95,56 @@ def test_daily_load_appends_the_task_log_in_the_same_commit(spark, records, scra
 def test_bad_value_fails_before_any_write(spark, records, scratch):
     wh = Warehouse(spark, scratch)
     core.backfill(wh, records)
-    before = wh.committed()
+    before = wh.state()
     # A made-up record whose sale amount is not a number.
     bad = records.limit(1).withColumn("sale_amount", F.lit("12x")).withColumn("ingest_seq", F.lit(10**12))
     with pytest.raises(LoadCheckError):
         core.load_records(wh, bad)
-    assert wh.committed() == before
+    assert wh.state() == before
 
 
 def test_empty_batch_writes_nothing(spark, records, scratch):
     wh = Warehouse(spark, scratch)
     result = core.load_records(wh, records.limit(0))
-    assert result.skipped and wh.committed() == []
+    assert result.skipped and wh.commits() == 0
 
 
-def test_uncommitted_version_is_invisible(spark, records, scratch):
+def test_interrupted_load_leaves_nothing_and_can_be_retried(spark, records, backfilled, scratch, monkeypatch):
+    day = records.agg(F.max("fetch_day")).first()[0]
     wh = Warehouse(spark, scratch)
-    core.backfill(wh, records)
-    current = wh.read("agent_dim").count()
-    wh.write("agent_dim", wh.read("agent_dim").limit(1), wh.next_version())
-    assert wh.read("agent_dim").count() == current
+    core.backfill(wh, records.where(F.col("fetch_day") < F.lit(day)))
+    real = Load.keep
+    for table in ("batch_rows", core.TYPED_STORE, REPLACED, "rebuilt_rows", "sales_dim"):
+
+        def stop_after(self, name, *args, _table=table, **kw):
+            out = real(self, name, *args, **kw)
+            if name == _table:
+                raise OSError("stopped")
+            return out
+
+        before = wh.state()
+        with monkeypatch.context() as patch:
+            patch.setattr(Load, "keep", stop_after)
+            with pytest.raises(OSError):
+                core.load_records(wh, core.day_batch(records, day))
+        assert wh.state() == before
+        # Another job's commit must not publish what the stopped load left behind.
+        feed_jobs.snapshot_once(wh, "fact_table", f"copy_{table}")
+    assert core.load_records(wh, core.day_batch(records, day)).new_rows > 0
+    _assert_same_tables(wh, backfilled)
+
+
+def test_loads_that_change_the_same_table_do_not_overwrite_each_other(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    first, second, other = wh.begin(), wh.begin(), wh.begin()
+    first.append("t", spark.range(2))
+    second.append("t", spark.range(3))
+    other.write("u", spark.range(4))
+    first.commit()
+    other.commit()
+    with pytest.raises(ConcurrentLoadError):
+        second.commit()
+    assert (wh.read("t").count(), wh.read("u").count()) == (2, 4)
 
 
 def test_snapshot_is_written_once(spark, records, scratch):
@@ -158,14 +188,13 @@ def test_stream_with_restart_equals_backfill(spark, backfilled, scratch):
     _assert_same_tables(wh, backfilled)
 
 
-def test_retried_micro_batch_is_idempotent(spark, records, backfilled, scratch):
+def test_micro_batches_load_once_beside_other_jobs(spark, records, backfilled, scratch):
     wh = Warehouse(spark, scratch)
-    half = records.where(F.col("ingest_seq") % 2 == 0)
-    rest = records.where(F.col("ingest_seq") % 2 == 1)
-    core.load_records(wh, half, version=1)
-    core.load_records(wh, rest, version=2)
-    # The same batch delivered again under its batch version is skipped.
-    assert core.load_records(wh, rest, version=2).skipped
+    parts = [records.where(F.col("ingest_seq") % 3 == i) for i in range(3)]
+    core.load_records(wh, parts[0], stream="s", batch_id=0)
+    core.load_records(wh, parts[1])  # another job takes the next commit
+    assert not core.load_records(wh, parts[2], stream="s", batch_id=1).skipped
+    assert core.load_records(wh, parts[2], stream="s", batch_id=1).skipped
     _assert_same_tables(wh, backfilled)
 
 

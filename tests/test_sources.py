@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedline.operators import marts
+from deedline.plans import core
 from deedline.plans.bootstrap import TABLE_SCHEMAS, create_tables_if_absent
 from deedline.plans.warehouse import Warehouse
 from deedline.sources import flatten_snapshots
@@ -35,22 +36,20 @@ def test_paging_reads_until_a_header_only_page(spark, scratch):
         assert f.read().split("\n")[:-1] == ["2024-01-01 0", "2024-01-01 1", "2024-01-01 2"]
 
 
-def test_paged_feed_rows_and_stop(spark, scratch):
-    # Made-up two-row page in the feed's layout: leading blanks, a blank-only last line.
-    page = (
-        HEADER
-        + "    1,2025,2025-10-07,Town1,Address1,100000,120000,1.2,Residential,Single,NA,Remark1,Remark2,POINT(-72.123 41.123)\n"
-        + "    2,2025,2025-10-07,Town2,Address2,200000,220000,1.1,Residential,Multi,NA,Remark3,Remark4,POINT(-72.456 41.456)\n"
-        + "    \n"
-    )
-    write(f"{scratch}/2024-01-01_0.csv", page)
-    write(f"{scratch}/2024-01-02_0.csv", HEADER)
-    raw = read_paged_feed(spark, scratch, ["2024-01-01", "2024-01-02"], transport=TRANSPORT)
+def test_paged_feed_keeps_text_and_skips_a_blank_last_line(spark, scratch):
+    # Made-up sales: one agent id with leading blanks, a quoted street, null tokens, then a line of blanks.
+    lines = [
+        '  70012,2023,2024-03-05,Cornwall,"9 KILN ROW, UNIT 4",88100,131250,0.6712,Condo,Condo,n/a,,corner lot,POINT (-73.31 41.84)',
+        "81,2023,2024-03-05,Union,14 PERCH HILL RD,52000,79900,0.6508,Vacant Land,,#N/A,,,",
+        "   ",
+    ]
+    write(f"{scratch}/2024-03-05_0.csv", HEADER + "\n".join(lines) + "\n")
+    write(f"{scratch}/2024-03-06_0.csv", HEADER)
+    raw = read_paged_feed(spark, scratch, ["2024-03-05", "2024-03-06"], transport=TRANSPORT)
     rows = scan_paged_feed(raw).orderBy("row_in_page").collect()
-    assert [r["row_in_page"] for r in rows] == [1, 2]
-    assert rows[0]["town"] == "Town1" and rows[0]["non_use_code"] is None
-    assert rows[0]["serial_number"] == "    1"
-    assert all(r["fetch_day"] == dt.date(2024, 1, 1) for r in rows)
+    assert [(r["row_in_page"], r["serial_number"], r["town"]) for r in rows] == [(1, "  70012", "Cornwall"), (2, "81", "Union")]
+    assert rows[0]["address"] == "9 KILN ROW, UNIT 4" and rows[0]["non_use_code"] is None
+    assert {r["fetch_day"] for r in rows} == {dt.date(2024, 3, 5)}
 
 
 def test_paged_feed_fails_on_bad_status(spark, scratch):
@@ -59,21 +58,48 @@ def test_paged_feed_fails_on_bad_status(spark, scratch):
         read_paged_feed(spark, scratch, ["2024-01-01"], transport=TRANSPORT).collect()
 
 
-def test_csv_export(spark, scratch):
-    # Made-up export with a quoted comma, a line break inside quotes and a null token.
-    write(
-        f"{scratch}/a.csv",
-        HEADER
-        + '1,2024,2024-01-01,Avon,"1 ELM, UNIT 2","1,000",2000,2.0,Condo,Condo,NA,"two\nlines",,POINT (1 2)\n'
-        + "2,2024,2024-01-02,Avon,3 OAK,1,1,1,Condo,,,,,\n",
-    )
-    write(f"{scratch}/b.csv", HEADER + "3,2024,2024-01-03,Avon,5 YEW,1,1,1,Condo,,,,,\n")
-    rows = read_feed_csv(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"]).orderBy("ingest_seq").collect()
-    assert [r["serial_number"] for r in rows] == ["1", "2", "3"]
-    assert rows[0]["address"] == "1 ELM, UNIT 2"
-    assert rows[0]["assessor_remarks"] == "two\nlines"
-    assert rows[0]["non_use_code"] is None
-    assert len({r["ingest_seq"] for r in rows}) == 3
+ONE = '1,2024,2024-01-01,Avon,"1 ELM, UNIT 2","1,000",2000,2.0,Condo,Condo,NA,"two\nlines, ""so""",,POINT (1 2)\n'
+TWO = "2,2024,2024-01-02,Avon,3 OAK,1,1,1,Condo,,,,,\n"
+THREE = "3,2024,2024-01-03,Avon,5 YEW,1,1,1,Condo,,,,,\n"
+
+
+def test_csv_export_positions_do_not_depend_on_its_files(spark, scratch):
+    # Made-up exports of the same three sales in one file and in two.
+    for folder, files in (("one", [ONE + TWO + THREE]), ("two", [ONE + TWO, THREE])):
+        os.makedirs(f"{scratch}/{folder}")
+        for i, text in enumerate(files):
+            write(f"{scratch}/{folder}/{i}.csv", HEADER + text)
+    one, two = (sorted(map(tuple, read_feed_csv(spark, f"{scratch}/{name}").collect())) for name in ("one", "two"))
+    assert one == two and [r[0] for r in one] == [1, 2, 3]
+    row = read_feed_csv(spark, f"{scratch}/one").orderBy("ingest_seq").first()
+    assert row["address"] == "1 ELM, UNIT 2" and row["assessor_remarks"] == 'two\nlines, "so"' and row["non_use_code"] is None
+
+
+def test_csv_export_can_be_split_if_no_field_has_line_breaks(spark, scratch):
+    write(f"{scratch}/a.csv", HEADER + "".join(f"{i},2024,2024-01-02,Avon,{i} OAK,1,1,1,Condo,,,,,\n" for i in range(3000)))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_feed_csv(spark, f"{scratch}/a.csv", line_breaks=False)
+        found = [(r["ingest_seq"], r["serial_number"]) for r in rows.orderBy("ingest_seq").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert found == [(i + 1, str(i)) for i in range(3000)]
+
+
+@pytest.mark.parametrize("bad", [HEADER + ONE + TWO[:-2] + "\n", HEADER + TWO[:-1] + ",\n", HEADER[:-1] + ",more\n" + TWO])
+def test_csv_export_of_another_width_fails(spark, scratch, bad):
+    write(f"{scratch}/bad.csv", bad)
+    with pytest.raises(Exception, match="without 14 fields"):
+        read_feed_csv(spark, f"{scratch}/bad.csv").collect()
+
+
+def test_csv_exports_load_again_and_later(spark, scratch):
+    write(f"{scratch}/first.csv", HEADER + ONE + TWO)
+    write(f"{scratch}/second.csv", HEADER + ONE + TWO + THREE)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    new = [core.load_records(wh, read_feed_csv(spark, f"{scratch}/{name}.csv")).new_rows for name in ("first", "first", "second")]
+    assert new == [2, 0, 1] and wh.read("sales_dim").count() == 3
 
 
 def test_snapshot_files(spark, scratch):
@@ -119,5 +145,6 @@ def test_live_days_load_into_the_core_tables(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     results = feed_jobs.load_live_days(wh, spark, scratch, ["2024-01-01", "2024-01-02"], transport=TRANSPORT)
     assert len(results) == 1
+    assert wh.read(feed_jobs.RAW_STAGE).count() == 2  # the empty second day keeps the stage
     history = sorted((r["serial_number"], str(r["end_date"])) for r in wh.read("sales_dim").collect())
     assert history == [(1, "2024-01-01"), (2, "9999-12-31")]
