@@ -1,10 +1,11 @@
 """Find licence notices in texts through a positional index of rare words.
 
 The index lists, for every word of the notices below, where in which notice it
-stands. Of each notice, the word that the fewest documents hold is its key.
+stands. Of the phrase that must stand in full in a notice, the word that the
+fewest documents hold is the notice's key.
 Wherever a text holds a key, the notice can only begin at one place, and the
 text's words from there on are compared with the notice by position. A long
-notice may differ in some words, but its key phrase must stand in full.
+notice may differ in some words, but that phrase must stand in full.
 
 Everything is built from Spark's own functions.
 """
@@ -105,7 +106,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.
     """
     rarity, notices = word_rarity(docs), _notices()
-    keys = [max(range(len(n.words)), key=lambda i, n=n: (rarity[n.words[i]], -i)) for n in notices]
+    keys = [n.phrase_at + max(range(len(n.phrase)), key=lambda i, n=n: (rarity[n.phrase[i]], -i)) for n in notices]
     lookups = sorted({notice.words[key] for notice, key in zip(notices, keys, strict=True)})
 
     rows = docs.select("doc_id", words_of(F.coalesce("text", F.lit(""))).alias("words"))

@@ -25,7 +25,10 @@ _FEATURES = 1 << 16
 _SYMBOLS = b"#$%&*+/<=>@[\\]^_{|}~"
 _ABSTAIN, _GOOD, _BAD = 0, 1, 2
 
-LABELLERS = ("symbols", "capitals", "distinct words", "repeated words", "bare symbols", "word length", "exclamation")
+#: The last two vote for good texts, the others against bad ones.
+LABELLERS = ("symbols", "capitals", "few words", "repeated words", "bare symbols", "word length", "exclamation", "symbol runs", "odd words", "sentences", "variety")
+#: What may stand beside the ASCII letters of a plain word: punctuation and bytes of other letters.
+_BESIDE = b".,;:!?'\"-()" + bytes(range(128, 256))
 
 
 def votes(text: bytes) -> list[int]:
@@ -41,19 +44,24 @@ def votes(text: bytes) -> list[int]:
     bare = sum(len(word) == 1 and word in _SYMBOLS for word in words) / n
     length = (size - text.count(b" ") - text.count(b"\n")) / n
     shouts = text.count(b"!") / n
-
-    def vote(value: float, good: float, bad: float) -> int:
-        return _GOOD if value <= good else _BAD if value >= bad else _ABSTAIN
-
-    return [
-        vote(symbols, 0.01, 0.06),
-        vote(capitals, 0.2, 0.6),
-        vote(-distinct, -0.35, -0.12) if n >= 50 else _ABSTAIN,
-        vote(repeated, 0.03, 0.2),
-        vote(bare, 0.02, 0.2),
-        vote(abs(length - 6.5), 2.5, 8),
-        vote(shouts, 0.05, 0.3),
+    runs = sum(map(text.count, (b"##", b"$$", b"%%", b"&&", b"**", b"==", b"~~"))) / n
+    bodies = text.translate(None, _BESIDE).split()
+    odd = 1 - sum(map(bytes.isalpha, bodies)) / max(1, len(bodies))
+
+    against = [
+        symbols > 0.06,
+        capitals > 0.6,
+        n >= 50 and distinct < 0.12,
+        repeated > 0.2,
+        bare > 0.2,
+        abs(length - 6.5) > 8,
+        shouts > 0.3,
+        runs > 0.2,
+        odd > 0.45,
     ]
+    sentences = capitals < 0.3 and odd < 0.3
+    variety = distinct > 0.3 and repeated < 0.1 and shouts < 0.1
+    return [_BAD if vote else _ABSTAIN for vote in against] + [_GOOD if vote else _ABSTAIN for vote in (sentences, variety)]
 
 
 def features(text: bytes) -> np.ndarray:
@@ -70,8 +78,8 @@ def features(text: bytes) -> np.ndarray:
 def trusted(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """How likely each vote pattern is good, by expectation-maximisation.
 
-    The votes of a document are taken as independent given its quality. It
-    starts from the majority, which also settles which class is the good one.
+    The votes of a document, abstentions included, are taken as independent
+    given its quality. It starts from the majority, which also settles which class is the good one.
     """
     good = ((patterns == _GOOD).sum(1) + 0.5) / ((patterns != _ABSTAIN).sum(1) + 1)
     for _ in range(rounds):
@@ -80,11 +88,8 @@ def trusted(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.n
             given = []
             for weight in (counts * good, counts * (1 - good)):
                 seen = np.bincount(column, weights=weight, minlength=3)
-                seen[_ABSTAIN] = 0
-                given.append((seen + 1) / (seen.sum() + 2))
-            step = np.log(given[0] / given[1])
-            step[_ABSTAIN] = 0
-            odds += step[column]
+                given.append((seen + 1) / (seen.sum() + 3))
+            odds += np.log(given[0] / given[1])[column]
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return good
 
