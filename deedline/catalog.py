@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedline.operators import checks, cleaning, dimensions, history, marts, quality, telemetry
+from deedline.operators import agents, checks, cleaning, dimensions, history, marts, quality, telemetry
 from deedline.plans import core, feed_jobs
 from deedline.plans.warehouse import Warehouse
 from deedline.schemas import HISTORY_COLUMNS
@@ -417,6 +417,26 @@ def approx_value_segment_bounds(spark, folder):
     return marts.approx_value_segment_bounds(clean(spark, folder))
 
 
+def town_value_segments_by_year(spark, folder):
+    return marts.town_value_segments_by_year(clean(spark, folder))
+
+
+def agent_holding_summary(spark, folder):
+    return agents.agent_holding_summary(clean(spark, folder))
+
+
+def agency_changes_yearly(spark, folder):
+    return agents.agency_changes_yearly(clean(spark, folder))
+
+
+def agent_yearly_results(spark, folder):
+    return agents.agent_yearly_results(clean(spark, folder))
+
+
+def split_properties(spark, folder):
+    return agents.split_properties(clean(spark, folder))
+
+
 # ---------------------------------------------------------------- task log
 
 

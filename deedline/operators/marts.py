@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedline.functions import date_names, date_parts, date_series, month_start
+from deedline.operators.quantiles import exact_quantiles
 from deedline.schemas import MONEY, PROFIT, UNDEFINED_TOWN
 
 
@@ -83,10 +84,10 @@ def agent_profile_literal(agents: DataFrame, bridge: DataFrame, properties: Data
 
 def median_sale_by_town_month(clean: DataFrame) -> DataFrame:
     """Exact interpolated median sale amount per town and month."""
-    return clean.groupBy("town", month_start(F.col("date_recorded")).alias("month")).agg(
-        F.count(F.lit(1)).alias("n_sales"),
-        F.percentile(F.col("sale_amount"), F.lit(0.5)).alias("median_sale"),
-    )
+    sales = clean.select("town", month_start(F.col("date_recorded")).alias("month"), "sale_amount")
+    medians = exact_quantiles(sales, ["town", "month"], F.col("sale_amount"), {"median_sale": 0.5}).drop("n")
+    counts = sales.groupBy("town", "month").agg(F.count(F.lit(1)).alias("n_sales"))
+    return counts.join(medians, ["town", "month"], "left")
 
 
 def avg_ratio_by_town_month(clean: DataFrame) -> DataFrame:
@@ -127,15 +128,19 @@ def town_value_monthly(clean: DataFrame) -> DataFrame:
     )
 
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
 def value_segment_bounds(clean: DataFrame) -> DataFrame:
     """Exact interpolated quartile cut points of positive sale amounts per town."""
-    q = F.percentile(F.col("sale_amount"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        _positive_sales(clean)
-        .groupBy("town")
-        .agg(F.count(F.lit(1)).alias("n_sales"), q.alias("q"))
-        .select("town", "n_sales", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
-    )
+    bounds = exact_quantiles(_positive_sales(clean), ["town"], F.col("sale_amount"), QUARTILES)
+    return bounds.withColumnRenamed("n", "n_sales")
+
+
+def town_value_segments_by_year(clean: DataFrame) -> DataFrame:
+    """Exact interpolated quartile cut points of positive sale amounts per town and year."""
+    sales = _positive_sales(clean).withColumn("year", F.year("date_recorded"))
+    return exact_quantiles(sales, ["town", "year"], F.col("sale_amount"), QUARTILES).withColumnRenamed("n", "n_sales")
 
 
 def value_segments(clean: DataFrame) -> DataFrame:
