@@ -119,6 +119,18 @@ def best_path(scores: list[np.ndarray], switch: float = SWITCH) -> list[np.ndarr
     return out
 
 
+def _paths(scores: list[np.ndarray]) -> list[np.ndarray]:
+    """`best_path` of many texts; only texts of similar length go together, to save padding."""
+    order, out = sorted(range(len(scores)), key=lambda i: len(scores[i])), {}
+    while order:
+        most = len(scores[order[-1]])
+        group = [order.pop()]
+        while order and 2 * len(scores[order[-1]]) >= most:
+            group.append(order.pop())
+        out.update(zip(group, best_path([scores[i] for i in group]), strict=True))
+    return [out[i] for i in range(len(scores))]
+
+
 def _label(model: Model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,8 +138,7 @@ def _label(model: Model):
             waiting: list[tuple[int, np.ndarray, np.ndarray]] = []
 
             def settle(waiting=waiting, results=results) -> None:
-                paths = best_path([scores for _, scores, _ in waiting]) if waiting else []
-                for (i, _, letters), path in zip(waiting, paths, strict=True):
+                for (i, _, letters), path in zip(waiting, _paths([scores for _, scores, _ in waiting]), strict=True):
                     share = np.bincount(path, letters, len(model.languages)) / letters.sum()
                     edges = np.flatnonzero(np.diff(path, prepend=-1, append=-1))
                     spans = [{"lang": model.languages[path[a]], "first_word": int(a), "words": int(b - a)} for a, b in zip(edges, edges[1:], strict=False)]
