@@ -27,7 +27,7 @@ LIST_SIZE, PART_SIZE = 250, 50_000
 #: A vector is stored in up to `COPIES` lists within `BOUNDARY` times the distance of the nearest.
 COPIES, BOUNDARY = 4, 1.1
 #: A query reads up to `READ` lists within `RATIO` times the distance of the nearest.
-READ, RATIO = 48, 1.6
+READ, RATIO = 96, 1.6
 _NEIGHBOURS = 16
 
 
