@@ -26,8 +26,8 @@ SAMPLE, MOST_LISTS = 20_000, 2048
 LIST_SIZE, PART_SIZE = 250, 50_000
 #: A vector is stored in up to `COPIES` lists within `BOUNDARY` times the distance of the nearest.
 COPIES, BOUNDARY = 4, 1.1
-#: A query reads up to `READ` lists within `RATIO` times the distance of the nearest.
-READ, RATIO = 96, 1.6
+#: A query reads up to `READ` lists, or a `SHARE`-th of them if that is more, within `RATIO` times the distance of the nearest.
+READ, SHARE, RATIO = 96, 4, 1.6
 _NEIGHBOURS = 16
 
 
@@ -85,16 +85,28 @@ def nearest_lists(lists: Lists, vectors: np.ndarray, width: int) -> tuple[np.nda
         found = closer
 
 
-def _spread(lists: Lists, width: int, ratio: float):
-    """Rows repeated for each near list, with a first column list."""
+def lists_to_store(lists: Lists, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that hold each vector, and which of them count; more lists take a wider walk to find the nearest."""
+    found, far = nearest_lists(lists, vectors, max(COPIES, len(lists.centroids) // 64))
+    return found[:, :COPIES], far[:, :COPIES] <= BOUNDARY * far[:, :1] + 1e-12
+
+
+def lists_to_read(lists: Lists, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that a query with each vector reads, and which of them count."""
+    found, far = nearest_lists(lists, vectors, max(READ, len(lists.centroids) // SHARE))
+    return found, far <= RATIO * far[:, :1] + 1e-12
+
+
+def _spread(lists: Lists, choose):
+    """Rows repeated for each list that `choose` finds, with a first column list."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, whole.num_rows, 100):
+                batch = whole.slice(start, 100)
                 vectors = np.stack(batch.column("embedding").to_numpy(zero_copy_only=False)).astype(np.float64)
-                found, far = nearest_lists(lists, vectors, width)
-                rows, columns = np.nonzero(far <= ratio * far[:, :1] + 1e-12)
+                found, counts = choose(lists, vectors)
+                rows, columns = np.nonzero(counts)
                 taken = batch.take(pa.array(rows))
                 numbers = pa.array(found[rows, columns], pa.int32())
                 yield pa.RecordBatch.from_arrays([numbers, *taken.columns], ["list", *batch.schema.names])
@@ -162,9 +174,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
 
     split = max(1, COPIES * count // len(lists.centroids) // PART_SIZE)
     posted = stored.select("embedding", "ids", F.pmod("h", F.lit(split)).alias("part"))
-    posted = posted.mapInArrow(_spread(lists, COPIES, BOUNDARY), "list int, embedding array<double>, ids array<long>, part long")
+    posted = posted.mapInArrow(_spread(lists, lists_to_store), "list int, embedding array<double>, ids array<long>, part long")
     asked = rows.where("asks").select("vec_id", "embedding").distinct()
-    asked = asked.mapInArrow(_spread(lists, READ, RATIO), "list int, vec_id long, embedding array<double>")
+    asked = asked.mapInArrow(_spread(lists, lists_to_read), "list int, vec_id long, embedding array<double>")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(split - 1).cast("long"))))
     near = posted.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInPandas(_compare(k), out).distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

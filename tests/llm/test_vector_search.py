@@ -3,7 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from deedline.llm.vector_search import nearest_vectors
+from deedline.llm.vector_search import fit_lists, lists_to_read, lists_to_store, nearest_vectors
 from tests.conftest import data_dir
 
 
@@ -41,3 +41,16 @@ def test_small_and_odd_vectors_are_searched_whole(spark):
     assert nearest_vectors(made.limit(0), F.lit(True)).collect() == []
     alone = nearest_vectors(made.where("vec_id in (1, 2)"), F.lit(True)).collect()
     assert sorted((r["query_id"], r["vec_id"], r["rank"]) for r in alone) == [(1, 2, 1), (2, 1, 1)]
+
+
+def test_queries_read_the_lists_of_their_neighbours_among_many_vectors():
+    vectors = np.random.default_rng(3).normal(size=(600_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    alike = vectors[:50] @ vectors.T
+    alike[np.arange(50), np.arange(50)] = -1
+    nearest = np.argpartition(-alike, 10, axis=1)[:, :10]
+    lists = fit_lists(vectors[-20_000:].astype(np.float64), 2048)
+    stored, counts = lists_to_store(lists, vectors[nearest.ravel()].astype(np.float64))
+    read, reads = lists_to_read(lists, vectors[:50].astype(np.float64))
+    hits = [bool(set(stored[i][counts[i]]) & set(read[i // 10][reads[i // 10]])) for i in range(500)]
+    assert np.mean(hits) >= 0.95
