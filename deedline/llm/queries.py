@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedline.llm.filter_audit import audit_filters
 from deedline.llm.language_id import identify_languages, learn_languages
 from deedline.llm.license_scan import scan_licenses
 from deedline.llm.line_dedup import dedup_lines
 from deedline.llm.mixing import mix_sources
 from deedline.llm.near_duplicates import near_duplicate_groups
 from deedline.llm.packing import pack_documents
+from deedline.llm.page_text import main_text
 from deedline.llm.quality import score_quality
 from deedline.llm.vector_search import nearest_vectors
 
@@ -66,3 +68,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs; one of each group is kept."""
     return near_duplicate_groups(_table(spark, folder, "documents"), width=2, percent=80)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, for all orders in which they may run."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
