@@ -138,7 +138,9 @@ def api_day_fetch(spark, folder):
     pages = read_table(spark, folder, "feed_pages")
     day = pages.agg(F.min("fetch_day")).first()[0]
     wh = Warehouse(spark, shared_folder(spark, "api_day_fetch"))
-    feed_jobs.fetch_day_to_stage(wh, pages, day)
+    staged = feed_jobs.fetch_day_to_stage(wh, pages, day)
+    if staged is None:  # a day without rows leaves no stage in a new warehouse
+        return spark.createDataFrame([], feed_jobs.RAW_STAGE_SCHEMA)
     return wh.read(feed_jobs.RAW_STAGE).select(*feed_jobs.RAW_STAGE_COLUMNS)
 
 
@@ -225,7 +227,7 @@ def api_daily_load(spark, folder):
     """Backfill from the delivered records, then load each day of the paged feed in order."""
     wh = Warehouse(spark, shared_folder(spark, "api_daily_load"))
     core.backfill(wh, scanned(spark, folder))
-    feed_jobs.load_feed_days(wh, read_table(spark, folder, "sale_records"), read_table(spark, folder, "feed_pages"))
+    feed_jobs.load_feed_days(wh, read_table(spark, folder, "feed_pages"))
     return wh.read("sales_dim").select(*HISTORY_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Dimensions, fact and bridge derived from clean rows, and insert-if-absent maintenance.
+"""Dimensions, fact and bridge derived from clean rows.
 
 Every builder is a grouping whose result per key depends only on that key's
 clean rows. That is what lets the loading jobs rebuild just the properties a
@@ -7,7 +7,7 @@ batch touches and still match a full rebuild.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedline.schemas import (
@@ -70,20 +70,3 @@ def bridge(clean: DataFrame) -> DataFrame:
         .agg(F.min("date_recorded").alias("date_recorded"))
         .select(*BRIDGE_COLUMNS)
     )
-
-
-def insert_if_absent(
-    target: DataFrame | None, rows: DataFrame, keys: list[str], order: list | None = None
-) -> DataFrame:
-    """The target with the rows whose key it lacks; stored rows win.
-
-    Among new rows sharing a key, the first by `order` survives (all of them
-    are kept when no order is given and keys are already unique).
-    """
-    if order is not None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        rows = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    if target is None:
-        return rows
-    fresh = rows.join(target.select(*keys), keys, "left_anti")
-    return target.unionByName(fresh)

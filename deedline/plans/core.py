@@ -1,29 +1,32 @@
 """Loading the core tables: one code path for backfills, daily loads, replays,
-late or out-of-order days, API pages and streaming micro-batches.
+late or out-of-order days, API pages, CSV exports and streaming micro-batches.
 
 Every core table is a function of the clean rows of each property taken alone
-(history, property row, facts and bridge rows), plus the set of agents. So a
-load only has to:
-
-1. type the batch, failing on a bad value before anything is published;
-2. add the records whose ingest_seq is not stored yet to the typed record
-   store (partitioned by fetch month);
-3. take the properties of those new records and re-clean all their records,
-   old and new, which re-runs deduplication and the day winners;
-4. check the keys of those properties' history, dimension, fact and bridge rows
-   and write these rows alone, as replacements;
-5. publish all of it at once.
-
-A replayed batch adds no new records, so nothing changes. A late or older
-batch rebuilds its properties from all their records, so the result always
-equals a backfill of everything loaded so far, whatever the order of batches.
+(history, property row, facts and bridge rows), plus the set of agents. Of the
+records of one sale (same day, agent, town and address) only the first arrival
+counts, so the record store keeps that one alone. A load
+
+1. types the batch, failing on a bad value before anything is published;
+2. finds its fresh records: those of sales that are not stored, or stored
+   from a later arrival only;
+3. takes the stored and fresh records of the properties with fresh ones and
+   picks the day winners again;
+4. writes the history, dimension, fact and bridge rows of those properties alone,
+   as replacements, to folders that no table has yet, and checks their keys there;
+5. publishes all of it at once.
+
+The store is partitioned by a hash of the property, and a load reads the
+partitions of its own properties only. A replayed batch has no fresh records, so
+nothing changes. A late or older batch rebuilds its properties from all their
+records, so the result always equals a backfill of everything loaded so far,
+whatever the order of batches.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deedline.operators import dimensions as dims
@@ -32,16 +35,20 @@ from deedline.operators.cleaning import deduplicate, type_rows, unparseable_valu
 from deedline.operators.history import build_history
 from deedline.operators.telemetry import task_log
 from deedline.plans.warehouse import Load, Warehouse
-from deedline.schemas import CLEAN_COLUMNS
+from deedline.schemas import CLEAN_COLUMNS, DEDUP_KEYS
 
 CORE_TABLES = ["property_dim", "agent_dim", "fact_table", "agent_property_dim", "sales_dim"]
-PER_PROPERTY_TABLES = ["property_dim", "fact_table", "agent_property_dim", "sales_dim"]
-TYPED_STORE = "typed_rows"
-REBUILT = "rebuilt_rows"
+RECORDS = "record_store"
+FRESH = "fresh_rows"
 STAGE = "stage_table"
 BATCH = "batch_rows"
 TASK_LOG = "tasks_logger"
 
+#: Numbers kept with the tables: partitions of the record store, and the last arrival position given out.
+PARTITIONS, LAST_POSITION = "record_store_partitions", "last_position"
+#: Records that a partition of the store has at its start, about, and the fewest and most partitions.
+PARTITION_ROWS, FEWEST, MOST = 2_000_000, 16, 4096
+
 
 def core_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The five core tables of a set of clean rows."""
@@ -54,13 +61,6 @@ def core_tables(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def validate_batch(scanned: DataFrame) -> None:
-    """Raise when a record has a NULL agent or a value that does not parse (a separate pass)."""
-    bad = unparseable_values(scanned).take(3)
-    if bad:
-        raise LoadCheckError(f"values that cannot be typed: {bad}")
-
-
 def _typed(write, scanned: DataFrame) -> DataFrame:
     """Run a write whose plan types the records; a bad value becomes a LoadCheckError.
 
@@ -77,11 +77,6 @@ def _typed(write, scanned: DataFrame) -> DataFrame:
         raise
 
 
-def typed_batch(scanned: DataFrame) -> DataFrame:
-    """Typed records with their fetch day and the month partition of the store."""
-    return type_rows(scanned, keep=["fetch_day"]).withColumn("fetch_month", F.trunc("fetch_day", "month"))
-
-
 class LoadResult:
     def __init__(self, new_rows: int, skipped: bool):
         self.new_rows = new_rows
@@ -91,20 +86,18 @@ class LoadResult:
         return f"LoadResult(new_rows={self.new_rows}, skipped={self.skipped})"
 
 
-def _new_records(load: Load, scanned: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The typed batch, those of its records that are not stored yet, and their number."""
-    typed = typed_batch(scanned)
-    batch = _typed(lambda: load.keep(BATCH, typed), scanned)
-    stored = load.read(TYPED_STORE)
-    fresh = batch
-    if stored is not None:
-        months = [r[0] for r in batch.select("fetch_month").distinct().collect()]
-        same_month = F.col("fetch_month").isin([m for m in months if m is not None])
-        if None in months:
-            same_month = same_month | F.col("fetch_month").isNull()
-        fresh = batch.join(stored.where(same_month).select("ingest_seq"), "ingest_seq", "left_anti")
-    added = load.keep(TYPED_STORE, fresh.hint("rebalance", "fetch_month"), partition_by=["fetch_month"])
-    return batch, added, added.count()
+def store_partition(property_id: Column, partitions: int) -> Column:
+    """The partition of the record store that holds a property."""
+    return F.pmod(F.xxhash64(property_id), F.lit(partitions)).cast("int")
+
+
+def _fresh_records(load: Load, batch: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
+    """The records of sales that are not stored yet, or only from a later arrival, and their number."""
+    known = stored.select(*DEDUP_KEYS, F.col("ingest_seq").alias("_known"))
+    fresh = batch.join(known, DEDUP_KEYS, "left").where(F.col("_known").isNull() | (F.col("ingest_seq") < F.col("_known")))
+    count = Observation()
+    kept = load.keep(FRESH, fresh.select(*batch.columns).observe(count, F.count(F.lit(1)).alias("n")))
+    return kept, count.get["n"]
 
 
 def load_records(
@@ -114,60 +107,81 @@ def load_records(
     stream: str | None = None,
     batch_id: int | None = None,
     also: dict[str, DataFrame] | None = None,
+    own_numbers: bool = False,
 ) -> LoadResult:
     """Load a batch of scanned records (any days, any order) into the core tables.
 
     `scanned` has ingest_seq, fetch_day and the fourteen feed fields (see
-    scan_feed_rows). An empty batch publishes nothing. `polls_flat`, when given,
+    scan_feed_rows). ingest_seq is the record's arrival position among all
+    deliveries. With `own_numbers` it is its number in this delivery only, such as
+    the line of an export: the delivery then gets positions of its own, after all that
+    were given out before.
+
+    An empty batch publishes nothing. `polls_flat`, when given,
     is added to the task log as the last step. With `stream` and `batch_id`,
     the batch is loaded once however often it is retried. `also` has rows to
     add to other tables in the same commit.
 
     The batch is typed once, into the load's own folder; a NULL agent or a
     value that does not parse stops the load there. Keys are checked on the
-    rows to be written before any table gets them. A load that fails leaves
+    written rows before any table gets them. A load that fails leaves
     every stored table as it was, and can simply be run again.
     """
     load = wh.begin(stream, batch_id)
     if load is None:
         return LoadResult(0, skipped=True)
-    first = load.read(TYPED_STORE) is None
-    batch, added, n_new = _new_records(load, scanned)
-    if batch.isEmpty():
+    last = load.number(LAST_POSITION)
+    if own_numbers:
+        scanned = scanned.withColumn("ingest_seq", F.col("ingest_seq") + F.lit(last))
+    seen = Observation()
+    typed = type_rows(scanned, keep=["fetch_day"])
+    partition = store_partition(F.col("property_id"), load.number(PARTITIONS) or FEWEST)
+    facts = [F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("last"), F.collect_set(partition).alias("partitions")]
+    batch = _typed(lambda: load.keep(BATCH, typed.observe(seen, *facts)), scanned)
+    n_new = seen.get["n"]
+    if not n_new:
         return LoadResult(0, skipped=True)
-
-    writes = [lambda: load.write(STAGE, deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day"))]
+    load.numbers[LAST_POSITION] = max(last, seen.get["last"])
+
+    writes = {STAGE: lambda: load.write(STAGE, deduplicate(batch).select(*CLEAN_COLUMNS, "fetch_day"))}
+    stored = stored_records(load, seen.get["partitions"])
+    changed, scope = None, batch
+    if stored is None:
+        load.numbers[PARTITIONS] = min(MOST, max(FEWEST, n_new // PARTITION_ROWS))
+    else:
+        fresh, n_new = _fresh_records(load, batch, stored)
+        if n_new:
+            changed = load.replaces(fresh)
+            scope = stored.join(changed, "property_id", "left_semi").select(*batch.columns).unionByName(fresh)
     if n_new:
-        load.add(TYPED_STORE)
-        touched = None
-        scope = added
-        if not first:
-            touched = load.replaces(added)
-            scope = load.read(TYPED_STORE).unionByName(added).join(touched, "property_id", "left_semi")
-        tables = core_tables(load.keep(REBUILT, deduplicate(scope)))
-        # All keys of a per-property table hold property_id, so rebuilt rows
-        # cannot share a key with rows of other properties.
-        assert_keys(tables)
-        agents = load.read("agent_dim")
-        if agents is not None:
-            tables["agent_dim"] = tables["agent_dim"].join(agents, "serial_number", "left_anti")
+        rows = deduplicate(scope).withColumn("bucket", store_partition(F.col("property_id"), load.number(PARTITIONS)))
+        tables = core_tables(load.replace(RECORDS, rows, changed, partition_by=["bucket"]))
+        agents = tables.pop("agent_dim")
+        known = load.read("agent_dim")
+        if known is not None:
+            agents = agents.join(known, "serial_number", "left_anti")
+        writes["agent_dim"] = lambda: load.append("agent_dim", agents.hint("rebalance"))
         for name, table in tables.items():
-            table = table.hint("rebalance")
-            if first:
-                writes.append(lambda name=name, table=table: load.write(name, table))
-            elif name in PER_PROPERTY_TABLES:
-                writes.append(lambda name=name, table=table: load.replace(name, table, touched))
-            else:
-                writes.append(lambda name=name, table=table: load.append(name, table))
+            writes[name] = lambda name=name, table=table: load.replace(name, table, changed)
     for name, rows in (also or {}).items():
-        writes.append(lambda name=name, rows=rows: load.append(name, rows))
-    load.together(*writes)
+        writes[name] = lambda name=name, rows=rows: load.append(name, rows)
+    written = load.together(writes)
+    if n_new:
+        # All keys of a per-property table hold property_id, so rebuilt rows
+        # cannot share a key with rows of other properties.
+        assert_keys({name: written[name] for name in tables} | {"agent_dim": load.stored("agent_dim")})
     if polls_flat is not None:
         add_tasks(load, polls_flat)
     load.commit()
     return LoadResult(n_new, skipped=False)
 
 
+def stored_records(load: Load, partitions: list[int]) -> DataFrame | None:
+    """The stored first arrivals in some partitions of the record store; None before the first load."""
+    stored = load.read(RECORDS)
+    return None if stored is None else stored.where(F.col("bucket").isin(partitions))
+
+
 def add_tasks(load: Load, polls_flat: DataFrame) -> None:
     """Add the tasks that the log lacks, each with the values of its earliest poll."""
     fresh, logged = task_log(polls_flat), load.read(TASK_LOG)

@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MERGE_AFTER = 16
 REPLACED = "replaced_properties"
@@ -39,6 +40,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._fs = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._schemas: dict[str, StructType] = {}  # of tables read before, which saves reading file footers again
 
     def _path(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}" if name else self.root)
@@ -63,7 +65,7 @@ class Warehouse:
             stream.close()
 
     def state(self) -> dict:
-        """The newest manifest: the parts of each table and the last batch of each stream."""
+        """The newest manifest: the parts of each table, the last batch of each stream and the loads' own numbers."""
         for number in reversed(self._numbers()):
             if manifest := self._manifest(number):
                 return manifest
@@ -102,11 +104,14 @@ class Warehouse:
         joined = rows.join(newest, "property_id", "left")
         return joined.where(F.coalesce("newest", "part") == F.col("part")).select(*columns)
 
-    def read_parts(self, name: str, parts: list[str], schema=None) -> DataFrame:
+    def read_parts(self, name: str, parts: list[str], schema: StructType | None = None) -> DataFrame:
         """Rows of some parts of a table with the column part, published or not."""
         base = f"{self.root}/{name}"
+        schema = schema or self._schemas.get(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.option("basePath", base).parquet(*(f"{base}/part={part}" for part in parts))
+        rows = reader.option("basePath", base).parquet(*(f"{base}/part={part}" for part in parts))
+        self._schemas.setdefault(name, rows.schema)
+        return rows
 
     # ------------------------------------------------------------ writing
 
@@ -127,6 +132,11 @@ class Load:
         self.part = f"{(numbers[-1] if numbers else 0) + 1:010d}-{uuid.uuid4().hex[:12]}"
         self.changes: dict[str, list[str]] = {}
         self.keyed: dict[str, bool] = {}
+        self.numbers: dict[str, int] = {}
+
+    def number(self, name: str) -> int:
+        """A number that this load, or else the last one that set it, has kept with the tables; 0 if none has."""
+        return self.numbers.get(name, self.start.get("numbers", {}).get(name, 0))
 
     def read(self, name: str) -> DataFrame | None:
         return self.warehouse.read_from(self.start, name)
@@ -136,43 +146,45 @@ class Load:
         df.write.parquet(f"{self.warehouse.root}/{name}/part={self.part}", partitionBy=partition_by)
         return self.warehouse.read_parts(name, [self.part], df.schema).select(*df.columns)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Give a table new contents."""
-        rows = self.keep(name, df)
+        rows = self.keep(name, df, partition_by)
         self.changes[name] = [self.part]
         return rows
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Add rows to a table; returns the rows added."""
         rows = self.keep(name, df, partition_by)
-        self.add(name)
+        self.changes[name] = [*self.start["tables"].get(name, []), self.part]
         return rows
 
-    def add(self, name: str) -> None:
-        """Add the rows that this load has kept under `name` to that table."""
-        self.changes[name] = [*self.start["tables"].get(name, []), self.part]
+    def replace(self, name: str, df: DataFrame, properties: DataFrame | None, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace the rows of `properties` (property_id, as given to `replaces`) by `df`; returns those now stored.
 
-    def replace(self, name: str, df: DataFrame, properties: DataFrame) -> None:
-        """Replace the rows of `properties` (property_id, as given to `replaces`) by `df`."""
+        Without `properties`, the table must be new.
+        """
         old = self.start["tables"].get(name, [])
         self.keyed[name] = True
         if old and len(old) < MERGE_AFTER:
-            self.append(name, df)
-        else:
-            rest = self.read(name)
-            whole = df if rest is None else rest.join(properties, "property_id", "left_anti").select(*df.columns).unionByName(df)
-            self.write(name, whole.hint("rebalance"))
+            return self.append(name, df.hint("rebalance", *partition_by or []), partition_by)
+        rest = self.read(name)
+        whole = df if rest is None else rest.join(properties, "property_id", "left_anti").select(*df.columns).unionByName(df)
+        rows = self.write(name, whole.hint("rebalance", *partition_by or []), partition_by)
+        return rows if rest is None else rows.join(properties, "property_id", "left_semi")
 
     def replaces(self, properties: DataFrame) -> DataFrame:
         """Name the properties whose rows this load replaces."""
         return self.append(REPLACED, properties.select("property_id").distinct())
 
-    def together(self, *writes: Callable[[], object]) -> None:
+    def stored(self, name: str) -> DataFrame | None:
+        """A table as it will be once this load is published."""
+        return self.warehouse.read_from({**self.start, "tables": {**self.start["tables"], **self.changes}, "keyed": {**self.start["keyed"], **self.keyed}}, name)
+
+    def together(self, writes: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Run several writes as concurrent Spark jobs; the first failure is raised once all have ended."""
         with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
-            running = [pool.submit(write) for write in writes]
-        for write in running:
-            write.result()
+            running = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: write.result() for name, write in running.items()}
 
     def commit(self) -> None:
         """Publish what this load wrote, beside what others have published meanwhile."""
@@ -184,4 +196,5 @@ class Load:
         if self.stream is not None:
             batches[self.stream] = self.batch
         tables = {**now["tables"], **self.changes}
-        self.warehouse.publish({"tables": tables, "keyed": {**now.get("keyed", {}), **self.keyed}, "batches": batches})
+        keyed, numbers = {**now.get("keyed", {}), **self.keyed}, {**now.get("numbers", {}), **self.numbers}
+        self.warehouse.publish({"tables": tables, "keyed": keyed, "batches": batches, "numbers": numbers})

@@ -14,7 +14,8 @@ from deedline.plans import core, feed_jobs
 from deedline.plans.warehouse import REPLACED, ConcurrentLoadError, Load, Warehouse
 from deedline.schemas import FEED_FIELDS, HISTORY_COLUMNS
 from deedline.sources import api_day_fetch, read_table
-from deedline.streaming import start_core_stream
+from deedline.sources.pages import counting_fetches
+from deedline.streaming import start_core_stream, start_page_stream
 
 from tests.conftest import data_dir
 from tests.support import assert_same_frames
@@ -114,7 +115,7 @@ def test_interrupted_load_leaves_nothing_and_can_be_retried(spark, records, back
     wh = Warehouse(spark, scratch)
     core.backfill(wh, records.where(F.col("fetch_day") < F.lit(day)))
     real = Load.keep
-    for table in ("batch_rows", core.TYPED_STORE, REPLACED, "rebuilt_rows", "sales_dim"):
+    for table in (core.BATCH, core.FRESH, REPLACED, core.RECORDS, "sales_dim"):
 
         def stop_after(self, name, *args, _table=table, **kw):
             out = real(self, name, *args, **kw)
@@ -147,6 +148,62 @@ def test_loads_that_change_the_same_table_do_not_overwrite_each_other(spark, scr
     assert (wh.read("t").count(), wh.read("u").count()) == (2, 4)
 
 
+def test_sources_that_number_their_own_records(spark, scratch):
+    # Made-up records: an export, then deliveries numbered from 1 again, one of them with a resale of line 1.
+    def delivery(*sales):
+        rows = [
+            (i, dt.date(2024, 1, 1), agent, "2024", day, "Avon", address, "10", price, "0.1", *[None] * 6)
+            for i, (agent, day, address, price) in enumerate(sales, 1)
+        ]
+        return spark.createDataFrame(rows, "ingest_seq long, fetch_day date, " + ", ".join(f"{name} string" for name in FEED_FIELDS))
+
+    export = [("1", "2024-01-02", "1 Elm St", "100"), ("2", "2024-01-03", "2 Elm St", "200")]
+    resale = [("3", "2024-02-02", "1 Elm St", "300"), ("2", "2024-01-03", "2 Elm St", "999")]
+    third = [("4", "2024-02-02", "1 Elm St", "400")]
+    wh, once = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
+    for sales in (export, resale, third, [*export, *resale, *third]):
+        result = core.load_records(wh, delivery(*sales), own_numbers=True)
+    assert result.new_rows == 0  # all of the last delivery had come before
+    core.backfill(once, delivery(*export, *resale, *third))
+    _assert_same_tables(wh, once)
+    assert wh.read("sales_dim").count() == 4
+
+
+def test_a_load_reads_the_partitions_of_its_own_properties(spark, backfilled):
+    one = backfilled.read(core.RECORDS).limit(1).collect()[0]
+    stored = core.stored_records(backfilled.begin(), [one["bucket"]])
+    files = {name for name in stored.inputFiles() if f"bucket={one['bucket']}/" in name}
+    assert files and len(files) < len(backfilled.read(core.RECORDS).inputFiles()) / 4
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan
+    touched = stored.where(F.col("property_id") == one["property_id"])
+    assert touched.count() == backfilled.read(core.RECORDS).where(F.col("property_id") == one["property_id"]).count()
+
+
+def test_pages_that_land_late_are_loaded_and_loaded_pages_are_not_parsed_again(spark, scratch, monkeypatch):
+    # Made-up pages of one day: the last page of the fetch lands before the one in the middle.
+    header = ",".join(FEED_FIELDS)
+
+    def page(page_id, offset, *addresses):
+        lines = [f"1,2024,2024-01-01,Avon,{address},10,100,0.1,,,,,,".ljust(3) for address in addresses]
+        return (page_id, 7, dt.date(2024, 1, 1), offset, dt.datetime(2024, 1, 1, 0, page_id), 200, "\n".join([header, *lines]))
+
+    schema = "page_id long, fetch_id long, fetch_day date, page_offset int, fetched_at timestamp_ntz, http_status int, body string"
+    parsed = []
+    real = feed_jobs.api_day_fetch
+    monkeypatch.setattr(feed_jobs, "api_day_fetch", lambda pages, day, *a: parsed.append(day) or real(pages, day, *a))
+    found = []
+    for landed in ([page(1, 0, "1 Elm St"), page(3, 2000)], [page(2, 1000, "2 Elm St")], [page(2, 1000, "2 Elm St")]):
+        spark.createDataFrame(landed, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        source = spark.readStream.schema(schema).parquet(f"{scratch}/landing")
+        query = start_page_stream(spark, source, f"{scratch}/wh", f"{scratch}/ck")
+        query.awaitTermination()
+        assert query.exception() is None
+        history = Warehouse(spark, f"{scratch}/wh").read("sales_dim")
+        found.append(0 if history is None else history.count())
+    assert found == [0, 2, 2] and len(parsed) == 1
+
+
 def test_snapshot_is_written_once(spark, records, scratch):
     wh = Warehouse(spark, scratch)
     core.backfill(wh, records.where(F.col("fetch_day") < F.lit(dt.date(2020, 1, 1))))
@@ -207,7 +264,7 @@ def test_feed_days_load_after_backfill(spark, scratch):
     wh = Warehouse(spark, scratch)
     core.backfill(wh, catalog.scanned(spark, folder))
     pages = read_table(spark, folder, "feed_pages")
-    results = feed_jobs.load_feed_days(wh, read_table(spark, folder, "sale_records"), pages)
+    results = feed_jobs.load_feed_days(wh, pages)
     assert results and all(not r.skipped for r in results)
     stage = wh.read(feed_jobs.RAW_STAGE)
     assert stage.columns == feed_jobs.RAW_STAGE_COLUMNS
@@ -220,7 +277,7 @@ def test_feed_days_equal_one_backfill_in_arrival_order(spark, scratch):
     pages = read_table(spark, folder, "feed_pages")
     daily = Warehouse(spark, f"{scratch}/daily")
     core.backfill(daily, records)
-    feed_jobs.load_feed_days(daily, read_table(spark, folder, "sale_records"), pages)
+    feed_jobs.load_feed_days(daily, pages)
 
     # The same rows loaded at once: each day's page rows after all earlier rows.
     base = records.agg(F.max("ingest_seq")).first()[0]
@@ -228,7 +285,8 @@ def test_feed_days_equal_one_backfill_in_arrival_order(spark, scratch):
     parts = [records]
     for i, day in enumerate(days):
         staged = api_day_fetch(pages, day).select(*feed_jobs.RAW_STAGE_COLUMNS)
-        parts.append(feed_jobs.page_records(pages, staged, day, base + i * (1 << 52)))
+        rows = feed_jobs.page_records(staged, day, counting_fetches(pages, day))
+        parts.append(rows.withColumn("ingest_seq", F.col("ingest_seq") + F.lit(base + i * (1 << 52))))
     once = Warehouse(spark, f"{scratch}/once")
     core.backfill(once, reduce(DataFrame.unionByName, parts))
     _assert_same_tables(daily, once)
