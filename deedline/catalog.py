@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedline.operators import agents, checks, cleaning, dimensions, history, marts, quality, telemetry
-from deedline.plans import core, feed_jobs
+from deedline.plans import analysts, core, feed_jobs, history_steps
 from deedline.plans.warehouse import Warehouse
 from deedline.schemas import HISTORY_COLUMNS
 from deedline.sources import api_day_fetch as _api_day_fetch
@@ -240,6 +240,25 @@ def analyst_fact_snapshot(spark, folder):
     return wh.read("analyst_fact_table")
 
 
+def analyst_star_build(spark, folder):
+    """Store the analysts' tables over all records and return each fact with what they say about it."""
+    wh = Warehouse(spark, shared_folder(spark, "analyst_star_build"))
+    core.backfill(wh, scanned(spark, folder))
+    analysts.refresh(wh)
+    return analysts.read_star(wh)
+
+
+def analyst_star_refresh(spark, folder):
+    """Load the last batch day into tables of the days before and bring the analysts' tables up to date."""
+    wh = Warehouse(spark, shared_folder(spark, "analyst_star_refresh"))
+    records, day = scanned(spark, folder), last_fetch_day(spark, folder)
+    core.backfill(wh, records.where(F.col("fetch_day") < F.lit(day)))
+    analysts.refresh(wh)
+    core.load_records(wh, core.day_batch(records, day))
+    analysts.refresh(wh)
+    return analysts.read_star(wh)
+
+
 # ---------------------------------------------------------------- history operators
 
 
@@ -268,25 +287,36 @@ def previous_version_lookup(spark, folder):
     return history.previous_version_lookup(state, batch)
 
 
-def scd2_close(spark, folder):
+def _stored_history(spark, folder, task: str) -> tuple[Warehouse, DataFrame, _dt.date]:
+    """A stored history of the days before the busiest one, that day's clean rows, and the day."""
     c = clean(spark, folder)
     day = busiest_day(c)
     state, batch = _history_state(c, day)
-    return history.scd2_close(state, batch, day)
+    wh = Warehouse(spark, shared_folder(spark, task))
+    history_steps.store_history(wh, state)
+    return wh, batch, day
+
+
+def scd2_close(spark, folder):
+    """Close the stored versions of the properties sold on the busiest day; returns the stored history."""
+    wh, batch, day = _stored_history(spark, folder, "scd2_close")
+    history_steps.close_versions(wh, batch, day)
+    return history_steps.read_history(wh)
 
 
 def scd2_insert(spark, folder):
-    c = clean(spark, folder)
-    day = busiest_day(c)
-    state, batch = _history_state(c, day)
-    return history.scd2_insert(state, batch, day)
+    """Add the busiest day's versions to the stored history and return them."""
+    wh, batch, day = _stored_history(spark, folder, "scd2_insert")
+    history_steps.insert_versions(wh, batch, day)
+    return history_steps.read_history(wh).where(F.col("initial_date") == F.lit(day))
 
 
 def scd2_close_same_day(spark, folder):
-    c = clean(spark, folder)
-    day = busiest_day(c)
-    state, batch = _history_state(c, day)
-    return history.scd2_close_same_day(history.scd2_insert(state, batch, day), batch, day)
+    """Add the busiest day's versions to the stored history, close those of its losing sales, and return them."""
+    wh, batch, day = _stored_history(spark, folder, "scd2_close_same_day")
+    history_steps.insert_versions(wh, batch, day)
+    history_steps.close_lost_sales(wh, batch, day)
+    return history_steps.read_history(wh).where(F.col("initial_date") == F.lit(day))
 
 
 def scd2_close_same_day_literal(spark, folder):
@@ -343,11 +373,20 @@ def _bridge_and_properties(spark, folder) -> tuple[DataFrame, DataFrame, DataFra
     return dimensions.agent_dim(c), dimensions.bridge(c), dimensions.property_dim(c)
 
 
-def agent_profile(spark, folder):
+def agent_profile_report(spark, folder):
+    """The agent profile as a lazy plan, stored nowhere."""
     _, bridge, props = _bridge_and_properties(spark, folder)
     return marts.agent_profile(bridge, props)
 
 
+def agent_profile(spark, folder):
+    """Store the agent profile as the analysts' agent table and return it."""
+    load = Warehouse(spark, shared_folder(spark, "agent_profile")).begin()
+    stored = load.write("analyst_agent_dim", agent_profile_report(spark, folder))
+    load.commit()
+    return stored
+
+
 def agent_profile_literal(spark, folder):
     agents, bridge, props = _bridge_and_properties(spark, folder)
     return marts.agent_profile_literal(agents, bridge, props)

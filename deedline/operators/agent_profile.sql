@@ -1,7 +1,2 @@
--- uses: agent_profile_base
-SELECT n.serial_number, n.year, n.num_properties, t.principal_town, t.secondary_town
-FROM (
-  SELECT serial_number, CAST(year(date_recorded) AS INTEGER) AS year, count(*) AS num_properties
-  FROM agent_property_dim GROUP BY serial_number, year(date_recorded)
-) n
-LEFT JOIN top_towns t ON t.serial_number = n.serial_number AND t.year = n.year
+-- uses: agent_towns
+SELECT serial_number, year, num_properties, principal_town, secondary_town FROM agent_years

@@ -34,6 +34,13 @@ class ConcurrentLoadError(RuntimeError):
     """Another load changed a table that this load had started from."""
 
 
+def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of all other columns per `keys`, without those that are all 0."""
+    sums = [name for name in rows.columns if name not in keys]
+    total = rows.groupBy(*keys).agg(*(F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in sums))
+    return total.where(" or ".join(f"{name} <> 0" for name in sums))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,12 +71,14 @@ class Warehouse:
         finally:
             stream.close()
 
-    def state(self) -> dict:
-        """The newest manifest: the parts of each table, the last batch of each stream and the loads' own numbers."""
-        for number in reversed(self._numbers()):
-            if manifest := self._manifest(number):
-                return manifest
-        return {"tables": {}, "keyed": {}, "batches": {}}
+    def newest(self) -> int:
+        """The number of the newest manifest; 0 before the first."""
+        return next((number for number in reversed(self._numbers()) if self._manifest(number)), 0)
+
+    def state(self, number: int | None = None) -> dict:
+        """A manifest, the newest unless numbered: the parts of each table, the last batch of each stream, the loads' own numbers."""
+        number = self.newest() if number is None else number
+        return self._manifest(number) if number else {"tables": {}, "keyed": {}, "batches": {}}
 
     def commits(self) -> int:
         """How many loads have been published."""
@@ -96,10 +105,11 @@ class Warehouse:
         if not parts:
             return None
         rows = self.read_parts(name, parts)
-        later = [part for part in state["tables"].get(REPLACED, []) if part > parts[0]]
-        if not later or not state["keyed"].get(name):
+        replaced = state["keyed"].get(name)
+        later = [part for part in state["tables"].get(replaced, []) if part > parts[0]]
+        if not later:
             return rows.drop("part")
-        newest = self.read_parts(REPLACED, later).groupBy("property_id").agg(F.max("part").alias("newest"))
+        newest = self.read_parts(replaced, later).groupBy("property_id").agg(F.max("part").alias("newest"))
         columns = [column for column in rows.columns if column != "part"]
         joined = rows.join(newest, "property_id", "left")
         return joined.where(F.coalesce("newest", "part") == F.col("part")).select(*columns)
@@ -131,7 +141,7 @@ class Load:
         numbers = warehouse._numbers()
         self.part = f"{(numbers[-1] if numbers else 0) + 1:010d}-{uuid.uuid4().hex[:12]}"
         self.changes: dict[str, list[str]] = {}
-        self.keyed: dict[str, bool] = {}
+        self.keyed: dict[str, str] = {}
         self.numbers: dict[str, int] = {}
 
     def number(self, name: str) -> int:
@@ -158,13 +168,15 @@ class Load:
         self.changes[name] = [*self.start["tables"].get(name, []), self.part]
         return rows
 
-    def replace(self, name: str, df: DataFrame, properties: DataFrame | None, partition_by: list[str] | None = None) -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, properties: DataFrame | None, partition_by: list[str] | None = None, replaced: str = REPLACED
+    ) -> DataFrame:
         """Replace the rows of `properties` (property_id, as given to `replaces`) by `df`; returns those now stored.
 
         Without `properties`, the table must be new.
         """
         old = self.start["tables"].get(name, [])
-        self.keyed[name] = True
+        self.keyed[name] = replaced
         if old and len(old) < MERGE_AFTER:
             return self.append(name, df.hint("rebalance", *partition_by or []), partition_by)
         rest = self.read(name)
@@ -172,9 +184,17 @@ class Load:
         rows = self.write(name, whole.hint("rebalance", *partition_by or []), partition_by)
         return rows if rest is None else rows.join(properties, "property_id", "left_semi")
 
-    def replaces(self, properties: DataFrame) -> DataFrame:
-        """Name the properties whose rows this load replaces."""
-        return self.append(REPLACED, properties.select("property_id").distinct())
+    def replaces(self, properties: DataFrame, replaced: str = REPLACED) -> DataFrame:
+        """Name the properties whose rows this load replaces, in the tables that are kept by that list."""
+        return self.append(replaced, properties.select("property_id").distinct())
+
+    def add(self, name: str, df: DataFrame, keys: list[str]) -> None:
+        """Add to the sums that a table holds per `keys`; readers sum up its rows again."""
+        old = self.start["tables"].get(name, [])
+        if len(old) < MERGE_AFTER:
+            self.append(name, df.hint("rebalance"))
+        else:
+            self.write(name, summed(self.read(name).unionByName(df), keys).hint("rebalance"))
 
     def stored(self, name: str) -> DataFrame | None:
         """A table as it will be once this load is published."""

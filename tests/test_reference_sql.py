@@ -15,7 +15,7 @@ PRELUDES = {
     "core_tables",
     "busiest_day",
     "history_state",
-    "agent_profile_base",
+    "agent_towns",
     "town_values",
     "core_key_checks",
     "task_polls_flat",
