@@ -18,12 +18,19 @@ Usage:
              .option("days", "2024-01-01,2024-01-02")
              .load())
 
-Options: `url` (required), `days` (comma-separated ISO dates, required),
+The same source streams: `spark.readStream` with `first_day` and `last_day` instead
+of `days` follows the feed in the order of days. Its offset is the next
+day and row to ask for, so a stream that was stopped goes on there. A
+micro-batch takes `days_per_batch` days (default 30), each fetched by its own task, or
+`pages_per_batch` pages (default 1000) of a day that has more.
+
+Options: `url` (required), `days` (comma-separated ISO dates, required to read a table),
 `page_size` (default 1000), `timeout` seconds (default 60), `order` (a field
 to sort pages by, so that offsets are stable between requests), and
 `transport`, a `module:function` importable on the executors that takes
 (url, params, timeout) and returns (status, text); the default does an HTTP
-GET. A status other than 200 fails the task, so Spark retries it.
+GET. A request that fails is made again, `tries` times in all (default 3, with
+`pause` seconds between them, default 5); then the task fails, so Spark retries it.
 """
 
 from __future__ import annotations
@@ -32,11 +39,12 @@ import csv
 import datetime as _dt
 import importlib
 import io
+import time
 import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from deedline.schemas import FEED_FIELDS
 from deedline.sources.feed import normalise_fields
@@ -68,41 +76,106 @@ def page_rows(text: str) -> list[list[str]]:
 
 
 class DayPartition(InputPartition):
-    def __init__(self, day: str):
-        self.day = day
+    """Pages of one day from row `start` on, up to row `end` if given."""
 
+    def __init__(self, day: str, start: int = 0, end: int | None = None):
+        self.day, self.start, self.end = day, start, end
+
+
+class Feed:
+    """Requests to the feed, by the options of the source."""
 
-class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
-        self.days = [d.strip() for d in options["days"].split(",") if d.strip()]
         self.page_size = int(options.get("page_size", PAGE_SIZE))
         self.timeout = float(options.get("timeout", 60))
+        self.tries = int(options.get("tries", 3))
+        self.pause = float(options.get("pause", 5))
         self.order = options.get("order")
         self.transport = options.get("transport")
 
-    def partitions(self):
-        return [DayPartition(day) for day in self.days]
-
-    def read(self, partition: DayPartition):
+    def rows(self, day: str, offset: int, limit: int) -> list[list[str]]:
+        """Up to `limit` records of a day from row `offset` on."""
         get = _transport(self.transport)
-        day = _dt.date.fromisoformat(partition.day)
-        params = {"daterecorded": day.strftime("%Y-%m-%dT00:00:00.000"), "$limit": self.page_size, "$offset": 0}
+        params = {"daterecorded": f"{day}T00:00:00.000", "$limit": limit, "$offset": offset}
         if self.order:
             params["$order"] = self.order
-        width = len(FEED_FIELDS)
-        while True:
+        for left in reversed(range(self.tries)):
             status, text = get(self.url, dict(params), self.timeout)
-            if status != 200:
-                raise RuntimeError(f"feed returned status {status} for {partition.day} at offset {params['$offset']}")
-            rows = page_rows(text)
+            if status == 200:
+                return page_rows(text)
+            if left:
+                time.sleep(self.pause)
+        raise RuntimeError(f"feed returned status {status} for {day} at offset {offset}")
+
+    def read(self, partition: DayPartition):
+        """Page after page of a partition, until one has no rows or the end is reached."""
+        day, offset = _dt.date.fromisoformat(partition.day), partition.start
+        while partition.end is None or offset < partition.end:
+            rows = self.rows(partition.day, offset, self.page_size)
             if not rows:
                 return
             for i, row in enumerate(rows, start=1):
-                if len(row) != width:
+                if len(row) != len(FEED_FIELDS):
                     raise ValueError(f"feed line with {len(row)} fields for {partition.day}")
-                yield (day, params["$offset"], i, *row)
-            params["$offset"] += self.page_size
+                yield (day, offset, i, *row)
+            offset += self.page_size
+
+
+class PagedFeedReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.feed = Feed(options)
+        self.days = [d.strip() for d in options["days"].split(",") if d.strip()]
+
+    def partitions(self):
+        return [DayPartition(day) for day in self.days]
+
+    def read(self, partition: DayPartition):
+        return self.feed.read(partition)
+
+
+class PagedFeedStream(DataSourceStreamReader):
+    """The feed from `first_day` to `last_day`; an offset is the next day and row to ask for."""
+
+    def __init__(self, options: dict):
+        self.feed = Feed(options)
+        self.first, self.last = (_dt.date.fromisoformat(options[name]) for name in ("first_day", "last_day"))
+        self.days = int(options.get("days_per_batch", 30))
+        self.rows = int(options.get("pages_per_batch", 1000)) * self.feed.page_size
+        self.at: dict | None = None
+
+    def initialOffset(self) -> dict:
+        return {"day": self.first.isoformat(), "row": 0}
+
+    def latestOffset(self) -> dict:
+        """Where the next micro-batch ends: after some days, or within the first that is too long for one."""
+        at = self.at or self.initialOffset()
+        day, row = _dt.date.fromisoformat(at["day"]), at["row"]
+        for _ in range(self.days):
+            if day > self.last:
+                break
+            if self.feed.rows(day.isoformat(), row + self.rows, 1):
+                # A long day is a batch of its own, after the days before it.
+                row += self.rows if day.isoformat() == at["day"] else 0
+                break
+            day, row = day + _dt.timedelta(days=1), 0
+        self.at = {"day": day.isoformat(), "row": row}
+        return self.at
+
+    def partitions(self, start: dict, end: dict):
+        self.at = self.at or end  # after a restart, go on where the last batch ended
+        first, last = (_dt.date.fromisoformat(offset["day"]) for offset in (start, end))
+        days = [(first + _dt.timedelta(days=i)).isoformat() for i in range((last - first).days)]
+        found = [DayPartition(day, start["row"] if day == start["day"] else 0) for day in days]
+        if end["row"]:
+            found.append(DayPartition(end["day"], start["row"] if first == last else 0, end["row"]))
+        return found
+
+    def read(self, partition: DayPartition):
+        return self.feed.read(partition)
+
+    def commit(self, end: dict) -> None:
+        self.at = self.at or end
 
 
 class PagedFeedSource(DataSource):
@@ -116,6 +189,9 @@ class PagedFeedSource(DataSource):
     def reader(self, schema):
         return PagedFeedReader(self.options)
 
+    def streamReader(self, schema):
+        return PagedFeedStream(self.options)
+
 
 def read_paged_feed(spark: SparkSession, url: str, days: list, **options) -> DataFrame:
     """Raw page rows of the given days, fetched in parallel (one task per day)."""
@@ -127,6 +203,13 @@ def read_paged_feed(spark: SparkSession, url: str, days: list, **options) -> Dat
     return reader.load()
 
 
+def stream_paged_feed(spark: SparkSession, url: str, first_day: str, last_day: str, **options) -> DataFrame:
+    """Raw page rows of the feed as a stream, from one day to another."""
+    spark.dataSource.register(PagedFeedSource)
+    options = {"url": url, "first_day": first_day, "last_day": last_day, **options}
+    return spark.readStream.format(PagedFeedSource.name()).options(**options).load()
+
+
 def scan_paged_feed(raw: DataFrame) -> DataFrame:
     """Page rows with null tokens as NULL and rows with all fields NULL dropped."""
     return normalise_fields(raw, ["fetch_day", "page_offset", "row_in_page"])

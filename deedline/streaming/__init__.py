@@ -9,8 +9,9 @@ skipped when it already committed, and a restart resumes from the checkpoint.
 
 from deedline.streaming.jobs import (
     start_core_stream,
+    start_feed_archive,
     start_page_stream,
     start_task_log_stream,
 )
 
-__all__ = ["start_core_stream", "start_page_stream", "start_task_log_stream"]
+__all__ = ["start_core_stream", "start_feed_archive", "start_page_stream", "start_task_log_stream"]
