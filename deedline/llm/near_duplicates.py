@@ -8,10 +8,11 @@ bins give the buckets in which documents meet.
 
 Within a bucket, candidate edges form stars: the members are compared with a
 few centres, not with each other, and linked members need no further
-comparison. The members that two rounds of stars leave neither compared nor
-linked mostly share a common passage only. They meet again where they share a
-bucket and a rare shingle, for rounds with more centres that go on as long as
-they find links. Every candidate is confirmed on the full shingle sets.
+comparison. Pairs whose bins are clearly too unlike are left out before any text is
+read. The members that some rounds of stars leave neither compared nor
+linked mostly share a common passage only. Those that also share a rare shingle
+are compared with each other, all with all, in blocks of limited size. Every
+candidate is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ from deedline.llm.staging import Stage
 #: 48 bands of 7 bins: a pair of likeness 0.8 shares no band with a chance of about 1 in 80,000.
 BANDS, ROWS = 48, 7
 _BINS = BANDS * ROWS
+#: Pairs with a likeness of at least `percent` have fewer differing bits (one for each bin) than the
+#: mean by so many standard deviations, but for one in some millions.
+_SPREAD = 5.0
+#: Documents of a block in which all are compared with all of another.
+BLOCK = 256
 #: Entries of the table of shingle counts.
 _ENTRIES = 1 << 20
 
@@ -87,8 +93,20 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _band_keys(hashes: np.ndarray) -> np.ndarray:
-    rows = signature(hashes).reshape(BANDS, ROWS)
+def _bits(bins: np.ndarray) -> np.ndarray:
+    """One bit of each bin, packed into 64-bit numbers."""
+    packed = np.packbits((mix(bins) & np.uint64(1)).astype(bool))
+    return np.frombuffer(packed.tobytes().ljust(-(-_BINS // 64) * 8, b"\0"), np.int64)
+
+
+def most_differing_bits(percent: int) -> int:
+    """How many bits may differ between documents of that likeness; more than these differ in unlike ones."""
+    share = (1 - percent / 100) / 2
+    return round(_BINS * share + _SPREAD * (_BINS * share * (1 - share)) ** 0.5)
+
+
+def _band_keys(bins: np.ndarray) -> np.ndarray:
+    rows = bins.reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for i in range(ROWS):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
@@ -99,16 +117,17 @@ def _sketch(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in batches:
-                sizes, digests, keys = [], [], []
+                sizes, digests, keys, bits = [], [], [], []
                 for text in batch.column(1):
                     hashes = shingle_set(text.as_py(), width)
                     sizes.append(len(hashes))
                     digests.append(xxhash.xxh128_digest(hashes.tobytes()) if len(hashes) else None)
-                    keys.append(_band_keys(hashes) if len(hashes) else None)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "digest", "bands"],
-                )
+                    bins = signature(hashes) if len(hashes) else None
+                    keys.append(None if bins is None else _band_keys(bins))
+                    bits.append(None if bins is None else _bits(bins))
+                lists = [pa.array(column, pa.list_(pa.int64())) for column in (keys, bits)]
+                columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "bands", "bits"])
 
     return run
 
@@ -149,18 +168,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     stage = Stage(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sketches = stage.keep(
-        texts.mapInArrow(_sketch(width), "doc_id long, n_shingles long, digest binary, bands array<long>")
+        texts.mapInArrow(_sketch(width), "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>")
     )
     usable = sketches.where("doc_id is not null and digest is not null")
-    classes = usable.groupBy("digest").agg(
-        F.min("doc_id").alias("class_id"), F.any_value("n_shingles").alias("size"), F.any_value("bands").alias("bands")
-    )
+    values = ("n_shingles", "size"), ("bands", "bands"), ("bits", "bits")
+    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("class_id"), *(F.any_value(c).alias(name) for c, name in values))
     classes = stage.keep(classes)
-    rows = classes.select("class_id", "size", F.explode("bands").alias("bucket"))
+    members = _shared_buckets(classes.select("class_id", F.explode("bands").alias("bucket")), classes, stage)
+    # From here on only documents that share a bucket are read.
+    candidates = members.select(F.col("class_id").alias("doc_id")).distinct()
+    texts = stage.keep(texts.join(candidates, "doc_id", "left_semi"))
     stars = _Stars(texts, width, percent, stage)
-    rest = stars.link(_shared_buckets(rows, stage), centres=1, least_rounds=2)
+    rest = stars.link(members)
     if not rest.isEmpty():
-        stars.link(_shared_buckets(_rare_shingles(rest, texts, width, percent), stage), centres=4)
+        stars.add(_linked_in_blocks(rest, texts, width, percent, stage))
 
     labelled = classes.select("digest", "class_id").join(stars.groups(), F.col("class_id") == F.col("node"), "left")
     labelled = labelled.select("digest", F.coalesce("component", "class_id").alias("component_id"))
@@ -174,15 +195,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
-def _shared_buckets(rows: DataFrame, stage: Stage) -> DataFrame:
-    """The rows (class_id, size, bucket) of buckets with company, with each class's reach.
+def _shared_buckets(rows: DataFrame, classes: DataFrame, stage: Stage) -> DataFrame:
+    """The rows (class_id, bucket) of buckets with company, with each class's size, bits and reach.
 
     Reach is the number of entries in all buckets of a class: the original
     among many altered copies has the highest, which makes it the best centre.
     """
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stage.keep(rows.join(shared, "bucket"))
-    reach = members.groupBy("class_id").agg(F.sum("members").alias("reach"))
+    reach = members.groupBy("class_id").agg(F.sum("members").alias("reach")).join(classes.select("class_id", "size", "bits"), "class_id")
     return stage.keep(members.drop("members").join(reach, "class_id"))
 
 
@@ -203,7 +224,7 @@ def _rare_shingles(rest: DataFrame, texts: DataFrame, width: int, percent: int)
     totals = counted.groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
     table[totals["entry"].to_numpy()] = totals["n"].to_numpy()
     counts = rest.sparkSession.sparkContext.broadcast(table)
-    return some.mapInArrow(_first_shingles(width, percent, counts), "class_id long, size long, bucket long")
+    return some.mapInArrow(_first_shingles(width, percent, counts), "class_id long, size long, bucket long").distinct()
 
 
 def _count_shingles(width: int):
@@ -240,6 +261,83 @@ def _first_shingles(width: int, percent: int, counts):
     return run
 
 
+def _linked_in_blocks(rest: DataFrame, texts: DataFrame, width: int, percent: int, stage: Stage) -> DataFrame:
+    """All links (a, b) between members of `rest`, by comparing all that may meet.
+
+    Members that are joined by chains of shared buckets form a company. Sizes are cut into
+    classes so that only documents of one class or of neighbouring ones can be alike
+    enough, and classes into blocks of about `BLOCK` documents. Each task compares two blocks.
+    """
+    rows = stage.keep(_rare_shingles(rest, texts, width, percent))
+    heads = rows.groupBy("bucket").agg(F.min("class_id").alias("b"))
+    edges = rows.join(heads, "bucket").select(F.col("class_id").alias("a"), "b")
+    companies = connected_components(edges, stage)
+    width_of_class = max(-np.log(percent / 100) * 1.001, 1e-3)
+    step = F.floor(F.ln("size") / F.lit(float(width_of_class))).cast("int")
+    members = rows.select("class_id", "size").distinct().join(companies, F.col("class_id") == F.col("node"))
+    members = stage.keep(members.select("class_id", "component", step.alias("step")))
+    counts = members.groupBy("component", "step").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    after = counts.select("component", (F.col("step") - 1).alias("step"), F.col("blocks").alias("blocks_after"))
+    before = counts.select("component", (F.col("step") + 1).alias("step"), F.col("blocks").alias("blocks_before"))
+    for other in (counts, after, before):
+        members = members.join(other, ["component", "step"], "left").na.fill(0)
+    own = F.pmod(F.xxhash64("class_id"), "blocks").cast("int")
+    # A task is named by the step and block of its smaller side and those of its larger one.
+    meetings = F.expr(
+        """concat(
+            transform(sequence(0, blocks - 1), i -> struct(step as low, least(i, own) as x, step as high, greatest(i, own) as y)),
+            transform(filter(sequence(0, blocks_after), i -> i > 0), i -> struct(step as low, own as x, step + 1 as high, i - 1 as y)),
+            transform(filter(sequence(0, blocks_before), i -> i > 0), i -> struct(step - 1 as low, i - 1 as x, step as high, own as y)))"""
+    )
+    tasks = members.withColumn("own", own).select("class_id", "component", "step", "own", F.explode(meetings).alias("task"))
+    larger = (F.col("step") == F.col("task.high")) & (F.col("own") == F.col("task.y"))
+    tasks = tasks.select("class_id", "component", "task", larger.alias("larger")).join(texts, F.col("class_id") == F.col("doc_id"))
+    return tasks.groupBy("component", "task").applyInArrow(_compare_blocks(width, percent), "a long, b long")
+
+
+def _compare_blocks(width: int, percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        with np.errstate(over="ignore"):
+            sets = [shingle_set(text.as_py(), width) for text in table["text"]]
+        ids, larger = table["class_id"].to_numpy(), table["larger"].to_numpy()
+        # A block that meets itself has one side only.
+        left, right = (np.flatnonzero(~larger), np.flatnonzero(larger)) if not larger.all() else (np.arange(len(ids)),) * 2
+        both = common_counts([sets[i] for i in left], [sets[i] for i in right])
+        sizes = np.array([len(hashes) for hashes in sets])
+        union = sizes[left][:, None] + sizes[right][None, :] - both
+        x, y = np.nonzero(100 * both >= percent * union)
+        a, b = ids[left[x]], ids[right[y]]
+        return pa.table({"a": np.minimum(a, b)[a != b], "b": np.maximum(a, b)[a != b]})
+
+    return run
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many hashes each set on the left has in common with each on the right.
+
+    The hashes that both sides have are the columns of two 0/1 matrices, whose product counts
+    them; `width` columns are taken at a time.
+    """
+    sides = [(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)) for sets in (left, right)]
+    shared = np.intersect1d(sides[0][1], sides[1][1])
+    out = np.zeros((len(left), len(right)), np.int64)
+    found = []
+    for row, hashes in sides:
+        column = np.minimum(np.searchsorted(shared, hashes), max(0, len(shared) - 1))
+        used = np.flatnonzero(shared[column] == hashes) if len(shared) else np.empty(0, np.int64)
+        used = used[np.argsort(column[used], kind="stable")]
+        found.append((row[used], column[used]))
+    for start in range(0, len(shared), width):
+        parts = []
+        for sets, (row, column) in zip((left, right), found, strict=True):
+            low, high = np.searchsorted(column, [start, start + width])
+            part = np.zeros((len(sets), width), np.float32)
+            part[row[low:high], column[low:high] - start] = 1
+            parts.append(part)
+        out += (parts[0] @ parts[1].T).astype(np.int64)
+    return out
+
+
 class _Stars:
     """Links between classes, found by comparing the members of buckets with centres."""
 
@@ -253,35 +351,40 @@ class _Stars:
         """(node, component) of all classes that have a link."""
         return self._groups
 
-    def link(self, members: DataFrame, centres: int, least_rounds: int = 1) -> DataFrame:
+    def add(self, links: DataFrame) -> bool:
+        """Add links (a, b); whether there were any."""
+        found = self.stage.keep(links)
+        if new := not found.isEmpty():
+            self.links = self.links.unionByName(found)
+            self._groups = connected_components(self.links, self.stage)
+        return new
+
+    def link(self, members: DataFrame, least_rounds: int = 2) -> DataFrame:
         """Compare and link the `members` of buckets; return those neither compared nor linked.
 
         Each round has twice as many centres per bucket. After `least_rounds`,
         the first round without a new link is the last.
         """
-        stage, rounds, new = self.stage, 0, True
+        stage, rounds, new, centres = self.stage, 0, True, 1
         while True:
             now = members.join(self._groups, F.col("class_id") == F.col("node"), "left")
-            now = now.select("bucket", "class_id", "size", "reach", F.coalesce("component", "class_id").alias("group"))
+            now = now.select("bucket", "class_id", "size", "bits", "reach", F.coalesce("component", "class_id").alias("group"))
             several = now.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
             now = stage.keep(now.join(several.select("bucket"), "bucket"))
             if now.isEmpty() or (rounds >= least_rounds and not new):
                 return now
             order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "class_id")
             stars = now.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-            stars = stage.keep(
-                stars.select("bucket", F.col("class_id").alias("a"), F.col("size").alias("size_a"), F.col("group").alias("group_a"))
-            )
+            stars = stage.keep(stars.select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("class_id", "size", "bits", "group"))))
             near_in_size = 100 * F.least("size", "size_a") >= self.percent * F.greatest("size", "size_a")
+            differing = F.aggregate(F.zip_with("bits", "bits_a", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
             pairs = now.join(stars, "bucket").where((F.col("group") != F.col("group_a")) & near_in_size)
-            pairs = pairs.select(F.least("a", "class_id").alias("a"), F.greatest("a", "class_id").alias("b")).distinct()
+            pairs = pairs.where(differing <= most_differing_bits(self.percent))
+            pairs = pairs.select(F.least("class_id_a", "class_id").alias("a"), F.greatest("class_id_a", "class_id").alias("b")).distinct()
             pairs = stage.keep(pairs.join(self.tested, ["a", "b"], "left_anti"))
-            found = stage.keep(_confirmed(pairs, self.texts, self.width, self.percent))
             self.tested = self.tested.unionByName(pairs)
-            if new := not found.isEmpty():
-                self.links = self.links.unionByName(found)
-                self._groups = connected_components(self.links, stage)
-            done = stars.select("bucket", F.col("a").alias("class_id"))
+            new = self.add(_confirmed(pairs, self.texts, self.width, self.percent))
+            done = stars.select("bucket", F.col("class_id_a").alias("class_id"))
             members = now.drop("group").join(done, ["bucket", "class_id"], "left_anti")
             centres *= 2
             rounds += 1
@@ -289,8 +392,6 @@ class _Stars:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are alike enough."""
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    some = texts.join(involved, "doc_id", "left_semi")
-    left = pairs.join(some.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = left.join(some.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, percent), "a long, b long").distinct()
