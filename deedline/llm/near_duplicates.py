@@ -262,7 +262,7 @@ def _first_shingles(width: int, percent: int, counts):
 
 
 def _linked_in_blocks(rest: DataFrame, texts: DataFrame, width: int, percent: int, stage: Stage) -> DataFrame:
-    """All links (a, b) between members of `rest`, by comparing all that may meet.
+    """Edges (a, b) that join the alike members of `rest`, found by comparing all that may meet.
 
     Members that are joined by chains of shared buckets form a company. Sizes are cut into
     classes so that only documents of one class or of neighbouring ones can be alike
@@ -305,13 +305,26 @@ def _compare_blocks(width: int, percent: int):
         both = common_counts([sets[i] for i in left], [sets[i] for i in right])
         sizes = np.array([len(hashes) for hashes in sets])
         union = sizes[left][:, None] + sizes[right][None, :] - both
-        x, y = np.nonzero(100 * both >= percent * union)
-        a, b = ids[left[x]], ids[right[y]]
-        return pa.table({"a": np.minimum(a, b)[a != b], "b": np.maximum(a, b)[a != b]})
+        alike = 100 * both >= percent * union
+        return pa.table(dict(zip("ab", _joined(ids[left], ids[right], alike), strict=True)))
 
     return run
 
 
+def _joined(left: np.ndarray, right: np.ndarray, alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from each document to the smallest one that it is linked with, directly or through others.
+
+    These are at most as many as there are documents, however many pairs are alike.
+    """
+    x, y, last = left, right, None
+    while last is None or (x != last[0]).any() or (y != last[1]).any():
+        last = x, y
+        x = np.minimum(x, np.where(alike, y, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
+        y = np.minimum(y, np.where(alike, x[:, None], np.iinfo(np.int64).max).min(axis=0, initial=np.iinfo(np.int64).max))
+    nodes, heads = np.concatenate([left, right]), np.concatenate([x, y])
+    return heads[heads != nodes], nodes[heads != nodes]
+
+
 def common_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
     """How many hashes each set on the left has in common with each on the right.
 

@@ -71,7 +71,7 @@ def test_two_alike_among_many_with_one_common_passage(spark):
     passage = " ".join(f"c{i}" for i in range(179))
     sizes = {i: choose.randrange(30, 45) for i in range(700)} | {315: 22, 650: 22}
     rows = [(i, passage + "".join(f" o{i}_{j}" for j in range(size))) for i, size in sizes.items()]
-    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=2, percent=80)
+    found = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=2, percent=80)
     assert [(r["doc_id"], r["component_id"]) for r in found.where("not kept").collect()] == [(650, 315)]
 
 
@@ -79,5 +79,5 @@ def test_common_counts_equal_plain_intersections():
     choose = np.random.default_rng(3)
     sets = [np.unique(choose.integers(0, 60, n).astype(np.uint64)) for n in (0, 1, 5, 40, 80, 80)]
     expected = [[len(np.intersect1d(a, b)) for b in sets[1:]] for a in sets]
-    assert common_counts(sets, sets[1:], width=7).tolist() == expected
-    assert common_counts(sets[:1], sets[:1]).tolist() == [[0]]
+    assert nd.common_counts(sets, sets[1:], width=7).tolist() == expected
+    assert nd.common_counts(sets[:1], sets[:1]).tolist() == [[0]]
