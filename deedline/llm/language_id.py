@@ -8,8 +8,10 @@ a text in several languages falls into spans.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,22 @@ SCRIPTS = [
     (0x900, 7), (0x980, 8), (0xE00, 9), (0xE80, 0), (0x10A0, 10), (0x1100, 11), (0x1200, 0),  # Devanagari, other Indic, Thai, Georgian, Hangul
     (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x3040, 12), (0x3100, 0), (0x3400, 13), (0xA000, 0), (0xAC00, 11), (0xD7B0, 0),  # Kana, Han
 ]
-_STARTS = np.array([0, *(start for start, _ in SCRIPTS)])
-_NAMES = np.array([0, *(script for _, script in SCRIPTS)])
 _TRIPLES = 1 << 16
 #: Cost, in log-likelihood, of another language from one word to the next.
 SWITCH = 12.0
 _TOGETHER = 200_000
 
 
+@lru_cache(1)
+def _scripts() -> np.ndarray:
+    """The script of each code point up to U+FFFF; 0 for those that are neither letters nor marks on letters."""
+    ends = [start for start, _ in SCRIPTS[1:]] + [1 << 16]
+    out = np.zeros(1 << 16, np.int64)
+    for (start, script), end in zip(SCRIPTS, ends, strict=True):
+        out[start:end] = script
+    return np.where([unicodedata.category(chr(code))[0] in "LM" for code in range(1 << 16)], out, 0)
+
+
 @dataclass
 class Model:
     languages: list[str]
@@ -42,7 +52,7 @@ class Model:
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed triples around each letter, where each word starts among them, and each word's script."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    script = _NAMES[np.searchsorted(_STARTS, codes, "right") - 1]
+    script = _scripts()[np.minimum(codes, 0xFFFF)]
     padded = np.zeros(len(codes) + 2, np.uint32)
     padded[1:-1] = np.where(script > 0, codes, 0)
     letters = np.flatnonzero(script)
@@ -148,12 +158,11 @@ def _label(model: Model):
             held = 0
             for i, text in enumerate(batch.column(1)):
                 text = text.as_py()
-                if text is None or not model.languages:
+                if text is None or not model.languages or not any(map(str.isalpha, text)):
                     continue
                 triples, starts, scripts = _words(text)
                 if not len(starts):
-                    if any(map(str.isalpha, text)):
-                        results[i] = (model.languages[0], 0.0, [])
+                    results[i] = (model.languages[0], 0.0, [])
                     continue
                 scores = np.add.reduceat(model.scores[triples], starts, axis=0)
                 scores = np.where(model.scripts[scripts], scores, scores.min() - 100)

@@ -37,8 +37,8 @@ GROUP = 100_000
 
 
 @lru_cache(2)
-def _encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary of a byte-level BPE `tokenizers` file, whose ids follow the order of its merges."""
+def _encoding(path: str) -> tuple[tiktoken.Encoding, dict[str, int]]:
+    """The vocabulary of a byte-level BPE `tokenizers` file, whose ids follow the order of its merges, and its added tokens."""
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -46,7 +46,8 @@ def _encoding(path: str) -> tiktoken.Encoding:
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     special = {token["content"] for token in model["added_tokens"]}
     ranks = {bytes(map(byte.__getitem__, word)): i for word, i in model["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"]: token["id"] for token in model["added_tokens"]}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), added
 
 
 class _Ids(dict):
@@ -54,7 +55,10 @@ class _Ids(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.encode = _encoding(path)._core_bpe.encode_ordinary
+        encoding, self.added = _encoding(path)
+        self.encode = encoding._core_bpe.encode_ordinary
+        names = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.cut = re.compile(f"({'|'.join(names)})") if names else None
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= _REMEMBERED:
@@ -63,7 +67,14 @@ class _Ids(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        """Ids of a text. Cutting before a space changes no id, except within longer white space."""
+        """Ids of a text. The vocabulary's added tokens, such as an end-of-text mark, have ids of their own."""
+        parts = self.cut.split(text) if self.cut else [text]
+        if len(parts) == 1:
+            return self._plain(text)
+        return b"".join(array("I", [self.added[part]]).tobytes() if i % 2 else self._plain(part) for i, part in enumerate(parts))
+
+    def _plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens. Cutting before a space changes no id, except within longer white space."""
         if _INNER_SPACE.search(text):
             return array("I", self.encode(text)).tobytes()
         return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]))

@@ -47,6 +47,8 @@ def votes(text: bytes) -> list[int]:
     runs = sum(map(text.count, (b"##", b"$$", b"%%", b"&&", b"**", b"==", b"~~"))) / n
     bodies = text.translate(None, _BESIDE).split()
     odd = 1 - sum(map(bytes.isalpha, bodies)) / max(1, len(bodies))
+    # Letters of other scripts take two bytes or more. Where they prevail, nothing is said about the form of words.
+    foreign = size - len(text.translate(None, bytes(range(128, 256)))) > 2 * (upper + lower)
 
     against = [
         symbols > 0.06,
@@ -54,12 +56,12 @@ def votes(text: bytes) -> list[int]:
         n >= 50 and distinct < 0.12,
         repeated > 0.2,
         bare > 0.2,
-        abs(length - 6.5) > 8,
+        not foreign and abs(length - 6.5) > 8,
         shouts > 0.3,
         runs > 0.2,
-        odd > 0.45,
+        not foreign and odd > 0.45,
     ]
-    sentences = capitals < 0.3 and odd < 0.3
+    sentences = capitals < 0.3 and (odd < 0.3 or foreign)
     variety = distinct > 0.3 and repeated < 0.1 and shouts < 0.1
     return [_BAD if vote else _ABSTAIN for vote in against] + [_GOOD if vote else _ABSTAIN for vote in (sentences, variety)]
 

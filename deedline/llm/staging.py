@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +12,14 @@ class Stage:
 
     A written table cuts the lineage: when an executor is lost, later steps
     read the files again instead of recomputing what led to them. The folder
-    lies under `spark.checkpoint.dir`. Where that is unset, as in a local
-    session, a new temporary folder is set.
+    lies under `spark.checkpoint.dir`, which has to name one that all executors share.
     """
 
     def __init__(self, spark: SparkSession, task: str):
         self.spark = spark
         base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if not base:
-            base = tempfile.mkdtemp(prefix="corpus-")
-            spark.conf.set("spark.checkpoint.dir", base)
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         self.root = f"{base.rstrip('/')}/corpus/{task}-{uuid.uuid4().hex[:12]}"
         self._count = 0
 

@@ -35,6 +35,10 @@ def test_mixed_and_odd_texts(spark, no_docs):
     assert len(out) == len(rows)
     assert [by_id[i]["lang_pred"] for i in (1, 2, 4, 5, 6, None)] == ["en", "el", "und", "und", "und", "fr"]
     assert [s["lang"] for s in by_id[3]["spans"]] == ["en", "fr", "el"]
+    signs = ["٠١٢٣ ٤٥", "१२३", "๑๒๓", "؟ ،", "\u0301"]  # digits and marks of other scripts are no letters
+    signs = spark.createDataFrame([(i, text) for i, text in enumerate([*signs, "ሰላም"])], "doc_id long, text string")
+    found = [r["lang_pred"] for r in identify_languages(signs, model).orderBy("doc_id").collect()]
+    assert found[:5] == ["und"] * 5 and found[5] != "und"
     assert identify_languages(no_docs, model).collect() == []
     blank = learn_languages(no_docs)
     assert identify_languages(spark.createDataFrame([(1, "a")], "doc_id long, text string"), blank).first()["lang_pred"] == "und"

@@ -10,8 +10,7 @@ from deedline.llm.packing import best_fit, least_sequences, pack_documents
 def test_pieces_hold_the_tokenizers_ids_without_gaps(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    odd = [(50, "a  b \n \n c   d\t\te"), (51, "<|endoftext|> it's 12 o'clock"), (52, "x\0 y   z"), (53, "né 🙂 end ")]
+    odd = [(50, "a  b \n \n c   d\t\te"), (51, "<|endoftext|> it's 12 o'clock"), (52, "x\0 y   z"), (53, "né 🙂 end "), (54, "a <|endoftext|> b<|endoftext|><|endoftext|>")]
     odd = spark.createDataFrame(odd, "doc_id long, text string")
     given = docs.select("doc_id", "text").unionByName(odd)
     out = pack_documents(given).collect()

@@ -32,3 +32,18 @@ def test_odd_rows(docs, no_docs):
     assert scores[6] == scores[7] == scores[8] == 0 and all(0 <= s <= 1 for s in scores.values())
     assert keep_good(docs).columns == docs.columns
     assert score_quality(no_docs).collect() == []
+
+
+def test_clean_documents_in_other_scripts_are_kept(spark):
+    # Made-up prose in words of Cyrillic letters and in Chinese characters without blanks, beside judged documents.
+    choose = np.random.default_rng(7)
+
+    def prose(first, letters, size, blank, stop):
+        words = ["".join(chr(first + c) for c in choose.integers(0, letters, n)) for n in choose.integers(2, 9, 900)]
+        return " ".join(blank.join(choose.choice(words, 12)) + stop for _ in range(size))
+
+    made = [(10**6 + i, prose(0x430, 32, 20, " ", ".")) for i in range(300)] + [(2 * 10**6 + i, prose(0x4E00, 2000, 20, "", "。")) for i in range(300)]
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).select("doc_id", "text")
+    scored = score_quality(docs.unionByName(spark.createDataFrame(made, "doc_id long, text string"))).where("doc_id >= 1000000")
+    kept = scored.groupBy((F.col("doc_id") < 2 * 10**6).alias("cyrillic")).agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("kept")).collect()
+    assert len(kept) == 2 and all(r["kept"] > 0.95 for r in kept)
