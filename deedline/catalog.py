@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedline.operators import agents, checks, cleaning, dimensions, history, marts, quality, telemetry
+from deedline.operators import agents, checks, cleaning, dimensions, history, market, marts, quality, telemetry
 from deedline.plans import analysts, core, feed_jobs, history_steps
 from deedline.plans.warehouse import Warehouse
 from deedline.schemas import HISTORY_COLUMNS
@@ -478,6 +478,25 @@ def split_properties(spark, folder):
     return agents.split_properties(clean(spark, folder))
 
 
+def merged_property_history(spark, folder):
+    """Load all records with one spelling for each property and return the stored history."""
+    wh = Warehouse(spark, shared_folder(spark, "merged_property_history"))
+    core.backfill(wh, agents.merge_spellings(scanned(spark, folder), agents.split_properties(clean(spark, folder))))
+    return wh.read("sales_dim").select(*HISTORY_COLUMNS)
+
+
+def assessment_ratio_study(spark, folder):
+    return market.assessment_ratio_study(clean(spark, folder))
+
+
+def value_map_tiles(spark, folder):
+    return market.value_map_tiles(clean(spark, folder))
+
+
+def repeat_sales_index(spark, folder):
+    return market.repeat_sales_index(clean(spark, folder))
+
+
 # ---------------------------------------------------------------- task log
 
 
