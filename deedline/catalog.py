@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedline.operators import agents, checks, cleaning, dimensions, history, market, marts, quality, telemetry
+from deedline.operators import agents, checks, cleaning, dimensions, history, known_history, market, marts, quality, telemetry
 from deedline.plans import analysts, core, feed_jobs, history_steps
 from deedline.plans.warehouse import Warehouse
 from deedline.schemas import HISTORY_COLUMNS
@@ -497,6 +497,14 @@ def repeat_sales_index(spark, folder):
     return market.repeat_sales_index(clean(spark, folder))
 
 
+def comparable_sales(spark, folder):
+    return market.comparable_sales(clean(spark, folder), shared_folder(spark, "comparable_sales"))
+
+
+def history_as_known(spark, folder):
+    return known_history.history_as_known(clean(spark, folder))
+
+
 # ---------------------------------------------------------------- task log
 
 
