@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Each of so many hosts with the most captures is spread over so many parts. No other host can hold a larger share than 1 / `BUSY`.
+BUSY, PARTS = 100, 256
+
 
 def host_of(url: Column) -> Column:
     """Lower-case host of a URL, without user, port and final dot; null if there is none."""
@@ -38,8 +41,9 @@ def list_intervals(entries: DataFrame) -> DataFrame:
 def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """`captures` (url, fetched_at) with host, lists (those in force, sorted) and blocked.
 
-    The lists are looked up once per distinct host, so a host with very many
-    captures costs one lookup and its rows are joined with one row.
+    The lists are looked up once per distinct host. The captures of the busiest hosts are
+    spread over many parts, each joined with a copy of what the lookup found, so no
+    host's captures all land in one task.
 
     A capture without host or time is on no list and not blocked. Columns named
     host, lists or blocked are replaced; others and repeated rows are kept. An
@@ -48,11 +52,14 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     captures = captures.drop("host", "lists", "blocked").withColumn("host", host_of(F.col("url")))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    hosts = captures.where("host is not null").select("host").distinct().select("host", F.explode(domains).alias("domain"))
-    spans = hosts.join(list_intervals(entries), "domain").groupBy("host")
-    spans = spans.agg(F.collect_list(F.struct("list", "since", "until")).alias("_spans"))
+    hosts = captures.where("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    busy = F.broadcast(hosts.orderBy(F.desc("n"), "host").limit(BUSY).select("host", F.lit(PARTS).alias("_parts")))
+    spans = hosts.select("host", F.explode(domains).alias("domain")).join(list_intervals(entries), "domain").groupBy("host")
+    spans = spans.agg(F.collect_list(F.struct("list", "since", "until")).alias("_spans")).join(busy, "host", "left")
+    spans = spans.select("host", "_spans", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)).alias("_part"))
     time = F.col("fetched_at")
     active = F.filter("_spans", lambda x: (x["since"] <= time) & (x["until"].isNull() | (time < x["until"])))
     lists = F.coalesce(F.array_sort(F.array_distinct(active["list"])), F.array().cast("array<string>"))
-    joined = captures.join(spans, "host", "left").withColumn("lists", lists)
+    part = F.pmod(F.xxhash64("url", "fetched_at"), F.coalesce("_parts", F.lit(1))).cast("int")
+    joined = captures.join(busy, "host", "left").withColumn("_part", part).join(spans, ["host", "_part"], "left").withColumn("lists", lists)
     return joined.withColumn("blocked", F.size("lists") > 0).select(*captures.columns, "lists", "blocked")

@@ -39,3 +39,14 @@ def test_captures_meet_the_entries_in_force(spark):
         assert (out[i]["lists"], out[i]["blocked"], out[i]["domain"]) == (lists, bool(lists), "kept")
     assert filter_urls(captures.limit(0), entries).collect() == []
     assert not any(r["blocked"] for r in filter_urls(captures, entries.limit(0)).collect())
+
+
+def test_busy_hosts_are_spread_without_a_change_of_results(spark):
+    made = [(f"http://{'busy' if i % 3 else f'h{i}'}.example/{i}", i) for i in range(300)]
+    captures = spark.createDataFrame([*made, made[1], (None, 5)], "url string, fetched_at long")
+    entries = spark.createDataFrame([("ads", "busy.example", 50, True), ("ads", "busy.example", 200, False), ("spam", "example", 100, True)], "list string, domain string, dated long, listed boolean")
+    found = filter_urls(captures, entries).collect()
+    assert len(found) == 302
+    for r in found:
+        ads = "busy" in (r["url"] or "") and 50 <= r["fetched_at"] < 200
+        assert r["lists"] == ["ads"] * ads + ["spam"] * (r["url"] is not None and r["fetched_at"] >= 100)
