@@ -5,6 +5,7 @@ import io
 import re
 
 from deedline import catalog
+from deedline.plans.core import core_tables
 
 from tests.conftest import data_dir
 
@@ -33,3 +34,12 @@ def test_empty_record_filter_stays_where_it_matters(spark):
     # Records with every field NULL are not key rejects: the scan drops them first.
     schemas = read_schemas(catalog.null_key_rejects(spark, data_dir("sf0.001")))
     assert any("location" in schema for schema in schemas)
+
+
+def test_tables_of_records_that_lie_by_property_move_no_rows(spark):
+    clean = catalog.clean(spark, data_dir("sf0.001")).repartition(4, "property_id").persist()
+    assert clean.count()
+    for name, table in core_tables(clean).items():
+        plan = table._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert ("Exchange" in plan) == (name == "agent_dim"), name
+    clean.unpersist()
