@@ -47,7 +47,7 @@ def read_feed_csv(spark: SparkSession, paths: list[str] | str, line_breaks: bool
     data_lines = F.col("_lines") - (F.col("_block") == 0).cast("long")
     blocks = blocks.select("_file", "_block", "_first", F.coalesce(F.sum(data_lines).over(earlier), F.lit(0)).alias("_before"))
     line = F.col("_id") - F.col("_first") + (F.col("_block") != 0).cast("long")
-    numbered = placed.join(blocks, ["_file", "_block"]).withColumn("_line", line).where("_line > 0")
+    numbered = placed.join(F.broadcast(blocks), ["_file", "_block"]).withColumn("_line", line).where("_line > 0")
     numbered = numbered.select((F.col("_before") + F.col("_line")).alias("ingest_seq"), F.lit(None).cast("date").alias("fetch_day"), *FEED_FIELDS)
     return normalise_fields(numbered, ["ingest_seq", "fetch_day"])
 

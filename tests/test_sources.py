@@ -165,3 +165,15 @@ def test_live_days_load_into_the_core_tables(spark, scratch):
     assert wh.read(feed_jobs.RAW_STAGE).count() == 2  # the empty second day keeps the stage
     history = sorted((r["serial_number"], str(r["end_date"])) for r in wh.read("sales_dim").collect())
     assert history == [(1, "2024-01-01"), (2, "9999-12-31")]
+
+
+def test_numbering_the_lines_of_an_export_moves_no_lines(spark, scratch):
+    with open(f"{scratch}/export.csv", "w") as file:
+        file.write(HEADER + "1,2024,2024-01-01,Avon,1 Elm St,10,100,0.1,,,,,,\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_feed_csv(spark, f"{scratch}/export.csv")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
