@@ -48,14 +48,19 @@ def refresh(wh: Warehouse) -> bool:
     if found is None:
         return False
     touched, old, new = found
-    sums = star.analyst_sums(new)
-    if old is not None:
-        before = star.analyst_sums(old)
-        sums = {name: summed(rows.unionByName(star.negated(before[name], star.SUM_KEYS[name])), star.SUM_KEYS[name]) for name, rows in sums.items()}
-    writes = {name: lambda name=name, rows=rows: load.add(name, rows, star.SUM_KEYS[name]) for name, rows in sums.items()}
-    for name, rows in star.analyst_tables(new).items():
-        writes[name] = lambda name=name, rows=rows: load.replace(name, rows, touched, replaced=REFRESHED)
-    written = load.together(writes)
+    # Rows move once; all that is grouped by property is then computed where they are.
+    new = core.by_property(new, new.count(), load.number(core.PARTITIONS)).persist()
+    try:
+        sums = star.analyst_sums(new)
+        if old is not None:
+            before = star.analyst_sums(old)
+            sums = {name: summed(rows.unionByName(star.negated(before[name], star.SUM_KEYS[name])), star.SUM_KEYS[name]) for name, rows in sums.items()}
+        writes = {name: lambda name=name, rows=rows: load.add(name, rows, star.SUM_KEYS[name]) for name, rows in sums.items()}
+        for name, rows in star.analyst_tables(new).items():
+            writes[name] = lambda name=name, rows=rows: load.replace(name, rows, touched, replaced=REFRESHED)
+        written = load.together(writes)
+    finally:
+        new.unpersist()
     _check_facts(written)
     load.numbers[AS_OF] = base
     load.commit()
