@@ -240,29 +240,19 @@ def agent_property_changes(clean: DataFrame) -> DataFrame:
     The previous version is the winner of the property's latest earlier sale
     day; first sales are absent.
     """
-    per_day = (
-        clean.where(F.col("is_last_update"))
-        .groupBy("property_id", "date_recorded")
-        .agg(F.max_by(F.struct("sales_ratio", "assessed_value", "sale_amount"), F.col("ingest_seq")).alias("w"))
-    )
-    w = Window.partitionBy("property_id").orderBy("date_recorded")
-    days = per_day.select(
-        "property_id",
-        "date_recorded",
-        F.lag("date_recorded").over(w).alias("prev_date"),
-        F.lag("w").over(w).alias("prev"),
-    ).where(F.col("prev_date").isNotNull())
+    before = Window.partitionBy("property_id").orderBy(F.unix_date("date_recorded")).rangeBetween(Window.unboundedPreceding, -1)
+    winner = F.when(F.col("is_last_update"), F.struct("date_recorded", "ingest_seq", "sales_ratio", "assessed_value", "sale_amount"))
+    sales = clean.withColumn("prev", F.max(winner).over(before)).where(F.col("prev").isNotNull())
 
     def change(cur: str) -> Column:
-        before = F.col(f"prev.{cur}").cast("double")
-        now = F.col(cur).cast("double")
-        return F.when(before != 0, (now - before) / before)
+        old, now = F.col(f"prev.{cur}").cast("double"), F.col(cur).cast("double")
+        return F.when(old != 0, (now - old) / old)
 
-    return clean.join(days, ["property_id", "date_recorded"]).select(
+    return sales.select(
         "serial_number",
         "property_id",
         F.col("date_recorded").alias("initial_date"),
-        F.datediff("date_recorded", "prev_date").alias("how_long_owned"),
+        F.datediff("date_recorded", "prev.date_recorded").alias("how_long_owned"),
         change("sales_ratio").alias("ratio_change"),
         change("assessed_value").alias("assessed_change"),
         change("sale_amount").alias("sale_change"),

@@ -5,6 +5,7 @@ import io
 import re
 
 from deedline import catalog
+from deedline.operators.star import analyst_tables
 from deedline.plans.core import core_tables
 
 from tests.conftest import data_dir
@@ -36,6 +37,10 @@ def test_empty_record_filter_stays_where_it_matters(spark):
     assert any("location" in schema for schema in schemas)
 
 
+def executed_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tables_of_records_that_lie_by_property_move_no_rows(spark):
     clean = catalog.clean(spark, data_dir("sf0.001")).repartition(4, "property_id").persist()
     assert clean.count()
@@ -43,3 +48,11 @@ def test_tables_of_records_that_lie_by_property_move_no_rows(spark):
         plan = table._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
         assert ("Exchange" in plan) == (name == "agent_dim"), name
     clean.unpersist()
+
+
+def test_analyst_tables_of_records_that_lie_by_property_move_no_rows(spark):
+    clean = catalog.clean(spark, data_dir("sf0.001")).repartition(4, "property_id").persist()
+    assert clean.count()
+    for name, table in analyst_tables(clean).items():
+        assert "Exchange" not in executed_plan(table).split("InMemoryRelation")[0], name
+    clean.unpersist()
