@@ -5,6 +5,7 @@ import io
 import re
 
 from deedline import catalog
+from deedline.operators.agents import merge_spellings, split_properties
 from deedline.operators.star import analyst_tables
 from deedline.plans.core import core_tables
 
@@ -56,3 +57,11 @@ def test_analyst_tables_of_records_that_lie_by_property_move_no_rows(spark):
     for name, table in analyst_tables(clean).items():
         assert "Exchange" not in executed_plan(table).split("InMemoryRelation")[0], name
     clean.unpersist()
+
+
+def test_merging_a_few_spellings_leaves_records_where_they_are(spark):
+    folder = data_dir("sf0.001")
+    records = catalog.scanned(spark, folder).repartition(4).persist()
+    merged = merge_spellings(records, split_properties(catalog.clean(spark, folder)))
+    assert "BroadcastHashJoin [town" in executed_plan(merged) and merged.count() == records.count()
+    records.unpersist()
