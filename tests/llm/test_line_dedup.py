@@ -49,6 +49,29 @@ def test_edits_are_counted_by_letter_up_to_the_exact_threshold(spark, prose):
     assert [r["same"] for r in made.collect()] == [r["found"] for r in made.select(alike(F.col("a"), F.col("b"), 0.9).alias("found")).collect()]
 
 
+def test_long_lines_are_judged_like_short_ones(spark, prose):
+    def edited(line, edits):  # the broken text is made up for the test
+        letters = list(line)
+        for i in range(edits):
+            letters[10 * i + 5] = "#"
+        return "".join(letters)
+
+    lines = [prose(40 + n, n)[:n] for n in (4900, 5200, 30000)]
+    pairs = [(line, edited(line, len(line) // 10 - 1 + more), True) for line in lines for more in (0, 1)]
+    pairs += [(line, edited(line, len(line) // 10)[:-1] + "##", False) for line in lines]
+    pairs += [(line, prose(50 + len(line), len(line))[: len(line)], False) for line in lines]
+    made = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    found = made.select("same", alike(F.col("a"), F.col("b"), 0.9).alias("found")).collect()
+    assert [r["found"] for r in found] == [r["same"] for r in found]
+
+
+def test_long_lines_with_single_letters_changed_are_found(spark, prose):
+    line = prose(60, 1500)  # made up for the test, like its broken copy
+    near = "".join("#" if i % 35 == 9 else letter for i, letter in enumerate(line))
+    made = spark.createDataFrame([(1, line), (2, f"{prose(61, 8)}\n{near}")], "doc_id long, text string")
+    assert len(line) > 5500 and {r["doc_id"]: r["n_removed"] for r in dedup_lines(made).collect()} == {1: 0, 2: 1}
+
+
 def test_near_lines_of_all_lengths_meet(spark, prose):
     lines = [prose(100 * n + i, n) for n in (5, 10, 20, 40, 100, 300) for i in range(5)]
     edited = []
