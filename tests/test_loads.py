@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedline import catalog
 from deedline.operators import telemetry
-from deedline.operators.checks import LoadCheckError
+from deedline.operators.checks import LoadCheckError, assert_keys
 from deedline.plans import core, feed_jobs
 from deedline.plans.warehouse import REPLACED, ConcurrentLoadError, Load, Warehouse
 from deedline.schemas import FEED_FIELDS, HISTORY_COLUMNS
@@ -104,6 +104,27 @@ def test_bad_value_fails_before_any_write(spark, records, scratch):
     assert wh.state() == before
 
 
+def test_every_broken_key_is_reported(spark):
+    # Made-up tables in which each key is broken once or more.
+    tables = {
+        "property_dim": spark.createDataFrame([(1,), (1,), (2,)], "property_id long"),
+        "agent_dim": spark.createDataFrame([(7,), (None,)], "serial_number long"),
+        "fact_table": spark.createDataFrame([(7,), (8,), (None,)], "serial_number long"),
+        "agent_property_dim": spark.createDataFrame([(9, 3), (9, 3)], "serial_number long, property_id long"),
+        "sales_dim": spark.sql("select id as property_id, date'2020-01-01' as initial_date, cast(null as date) as end_date, 7L as serial_number from range(1, 5)"),
+    }
+    with pytest.raises(LoadCheckError) as error:
+        assert_keys(tables)
+    broken = [
+        ("property_dim", "1", 2), ("agent_dim", "", 1), ("agent_property_dim", "9|3", 2), ("sales_dim", "1|2020-01-01||7", 1),
+        ("fact_table", "serial_number", 8, 1), ("agent_property_dim", "serial_number", 9, 2),
+        ("agent_property_dim", "property_id", 3, 2), ("sales_dim", "property_id", 3, 1), ("sales_dim", "property_id", 4, 1),
+    ]
+    assert all(str(row) in str(error.value) for row in broken)
+    whole = {"property_dim": tables["property_dim"].distinct(), "fact_table": tables["fact_table"]}
+    assert_keys(whole)
+
+
 def test_empty_batch_writes_nothing(spark, records, scratch):
     wh = Warehouse(spark, scratch)
     result = core.load_records(wh, records.limit(0))
