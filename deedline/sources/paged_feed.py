@@ -21,8 +21,10 @@ Usage:
 The same source streams: `spark.readStream` with `first_day` and `last_day` instead
 of `days` follows the feed in the order of days. Its offset is the next
 day and row to ask for, so a stream that was stopped goes on there. A
-micro-batch takes `days_per_batch` days (default 30), each fetched by its own task, or
-`pages_per_batch` pages (default 1000) of a day that has more.
+micro-batch takes `days_per_batch` days (default 30), or a part of a day that has more
+than `pages_per_batch` pages (default 1000). Whenever a day has more, later batches may
+take twice as many pages of a day, so busy days don't need more and more batches. Up to
+`TASKS` tasks fetch the pages of a day.
 
 Options: `url` (required), `days` (comma-separated ISO dates, required to read a table),
 `page_size` (default 1000), `timeout` seconds (default 60), `order` (a field
@@ -50,6 +52,8 @@ from deedline.schemas import FEED_FIELDS
 from deedline.sources.feed import normalise_fields
 
 PAGE_SIZE = 1000
+#: Tasks that share the pages of one streamed day at most.
+TASKS = 8
 SCHEMA = "fetch_day date, page_offset int, row_in_page int, " + ", ".join(f"{f} string" for f in FEED_FIELDS)
 
 
@@ -135,7 +139,10 @@ class PagedFeedReader(DataSourceReader):
 
 
 class PagedFeedStream(DataSourceStreamReader):
-    """The feed from `first_day` to `last_day`; an offset is the next day and row to ask for."""
+    """The feed from `first_day` to `last_day`; an offset is the next day and row to ask for.
+
+    Once a day had more rows than a batch takes, it also has the number of rows of a day that the next batch takes.
+    """
 
     def __init__(self, options: dict):
         self.feed = Feed(options)
@@ -150,27 +157,39 @@ class PagedFeedStream(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         """Where the next micro-batch ends: after some days, or within the first that is too long for one."""
         at = self.at or self.initialOffset()
-        day, row = _dt.date.fromisoformat(at["day"]), at["row"]
+        day, row, most = _dt.date.fromisoformat(at["day"]), at["row"], at.get("most", self.rows)
+        grown = {"most": most} if "most" in at else {}
         for _ in range(self.days):
             if day > self.last:
                 break
-            if self.feed.rows(day.isoformat(), row + self.rows, 1):
+            if self.feed.rows(day.isoformat(), row + most, 1):
                 # A long day is a batch of its own, after the days before it.
-                row += self.rows if day.isoformat() == at["day"] else 0
+                if day.isoformat() == at["day"]:
+                    row, grown = row + most, {"most": 2 * most}
                 break
             day, row = day + _dt.timedelta(days=1), 0
-        self.at = {"day": day.isoformat(), "row": row}
+        self.at = {"day": day.isoformat(), "row": row, **grown}
         return self.at
 
     def partitions(self, start: dict, end: dict):
         self.at = self.at or end  # after a restart, go on where the last batch ended
         first, last = (_dt.date.fromisoformat(offset["day"]) for offset in (start, end))
-        days = [(first + _dt.timedelta(days=i)).isoformat() for i in range((last - first).days)]
-        found = [DayPartition(day, start["row"] if day == start["day"] else 0) for day in days]
+        most = start.get("most", self.rows)
+        found = []
+        for i in range((last - first).days):
+            row = 0 if i else start["row"]
+            *parts, rest = self._parts((first + _dt.timedelta(days=i)).isoformat(), row, row + most)
+            found += [*parts, DayPartition(rest.day, rest.start)]  # the last one reads to the end of the day
         if end["row"]:
-            found.append(DayPartition(end["day"], start["row"] if first == last else 0, end["row"]))
+            found += self._parts(end["day"], start["row"] if first == last else 0, end["row"])
         return found
 
+    def _parts(self, day: str, start: int, end: int) -> list[DayPartition]:
+        """The rows of a day from `start` to `end`, shared out to tasks."""
+        step = max(self.rows, (end - start) // TASKS)
+        step += -step % self.feed.page_size
+        return [DayPartition(day, row, min(row + step, end)) for row in range(start, end, step)]
+
     def read(self, partition: DayPartition):
         return self.feed.read(partition)
 
