@@ -15,7 +15,7 @@ from deedline.plans.warehouse import REPLACED, ConcurrentLoadError, Load, Wareho
 from deedline.schemas import FEED_FIELDS, HISTORY_COLUMNS
 from deedline.sources import api_day_fetch, read_table
 from deedline.sources.pages import counting_fetches
-from deedline.streaming import start_core_stream, start_page_stream
+from deedline.streaming import jobs, start_core_stream, start_page_stream
 
 from tests.conftest import data_dir
 from tests.support import assert_same_frames
@@ -225,6 +225,26 @@ def test_pages_that_land_late_are_loaded_and_loaded_pages_are_not_parsed_again(s
     assert found == [0, 2, 2] and len(parsed) == 1
 
 
+def test_fetches_of_all_ready_days_are_looked_up_at_once(spark, scratch, monkeypatch):
+    # Made-up pages: three days land together, each with one sale and a page without rows; the second day was fetched twice.
+    header, schema = ",".join(FEED_FIELDS), "page_id long, fetch_id long, fetch_day date, page_offset int, fetched_at timestamp_ntz, http_status int, body string"
+    landed = []
+    for fetch, day in enumerate((1, 2, 2, 3)):
+        line = f"1,2024,2024-01-0{day},Avon,{day} Elm St,10,100,0.1,,,,,,"
+        for offset, body in ((0, f"{header}\n{line}"), (1000, header)):
+            landed.append((len(landed), fetch, dt.date(2024, 1, day), offset, dt.datetime(2024, 1, 5, 0, len(landed)), 200, body))
+    spark.createDataFrame(landed, schema).coalesce(1).write.parquet(f"{scratch}/landing")
+    looks = []
+    for module in (jobs, feed_jobs):
+        real = module.fetches_by_day
+        monkeypatch.setattr(module, "fetches_by_day", lambda pages, real=real: looks.append(1) or real(pages))
+    query = start_page_stream(spark, spark.readStream.schema(schema).parquet(f"{scratch}/landing"), f"{scratch}/wh", f"{scratch}/ck")
+    query.awaitTermination()
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert sorted(r["initial_date"].day for r in wh.read("sales_dim").collect()) == [1, 2, 3]
+    assert wh.read(jobs.LOADED_FETCHES).count() == 4 and len(looks) == 1
+
+
 def test_snapshot_is_written_once(spark, records, scratch):
     wh = Warehouse(spark, scratch)
     core.backfill(wh, records.where(F.col("fetch_day") < F.lit(dt.date(2020, 1, 1))))
