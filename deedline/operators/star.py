Read records and sums once in an analysts' refresh (analyst_star_refresh)

Symptom: The first refresh of the analysts' tables read all stored records twice, and reading the star read the towns' monthly sums four times and the agents' yearly sums twice.
Evidence: On 115,000 records, 1,331,364 rows were read. 107,737 of them were only counted, to choose the number of partitions; the sums were read again for each join of a period with the one before.
Fix: Loads keep the number of stored records with the tables, and a refresh takes it from there. Windows over a town's months or an agent's years find the period before, in place of self-joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1942 -> 1850 s, shuffle 6.68 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 72.34 -> 49.15 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 452 -> 379 MB; at 6 GB of input CPU 9152 -> 8266 s, shuffle 41.33 -> 39.66 GB, spill 0.00 -> 0.00 GB, read 434.85 -> 294.91 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1987 -> 1826 s, shuffle 6.64 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 76.14 -> 51.69 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 458 -> 381 MB.

@@ -89,9 +89,9 @@ def agent_years(agent_towns: DataFrame) -> DataFrame:
 
 def yearly_profit_changes(agent_profits: DataFrame) -> DataFrame:
     """Per agent and year, the change of its expected profit on the year before."""
-    before = agent_profits.select("serial_number", (F.col("year") + 1).alias("year"), F.col("profit").alias("before"))
-    joined = agent_profits.join(before, ["serial_number", "year"])
-    return joined.select("serial_number", "year", (F.col("profit") - F.col("before")).cast(PROFIT).alias("yoy_profit"))
+    year_before = Window.partitionBy("serial_number").orderBy("year").rangeBetween(-1, -1)
+    change = (F.col("profit") - F.max("profit").over(year_before)).cast(PROFIT)
+    return agent_profits.select("serial_number", "year", change.alias("yoy_profit")).where("yoy_profit is not null")
 
 
 def price_changes(town_sales: DataFrame, months: int, name: str) -> DataFrame:
@@ -99,8 +99,10 @@ def price_changes(town_sales: DataFrame, months: int, name: str) -> DataFrame:
     period = F.col("month") if months == 1 else F.trunc("month", "year")
     values = town_sales.groupBy("town", period.alias("period")).agg(F.sum("n_sales").alias("n"), F.sum("sales").alias("sales"))
     values = values.select("town", "period", (F.col("sales").cast("double") / F.col("n")).alias("average"))
-    before = values.select("town", F.add_months("period", months).alias("period"), F.col("average").alias("before"))
-    return values.join(before, ["town", "period"]).select("town", "period", (F.col("average") / F.col("before") - 1).alias(name))
+    months_in_order = F.year("period") * 12 + F.month("period")
+    period_before = Window.partitionBy("town").orderBy(months_in_order).rangeBetween(-months, -months)
+    change = F.col("average") / F.max("average").over(period_before) - 1
+    return values.select("town", "period", change.alias(name)).where(f"{name} is not null")
 
 
 def star(tables: dict[str, DataFrame]) -> DataFrame:

@@ -20,14 +20,15 @@ AS_OF = "analyst_tables_as_of"
 REFRESHED = "refreshed_properties"
 
 
-def _changed_sales(wh: Warehouse, load: Load) -> tuple[DataFrame | None, DataFrame | None, DataFrame] | None:
-    """(properties, their sales as the analysts' tables know them, their sales now); None if nothing changed.
+def _changed_sales(wh: Warehouse, load: Load) -> tuple[DataFrame | None, DataFrame | None, DataFrame, int] | None:
+    """(properties, their sales as the analysts' tables know them, their sales now, about how many); None if nothing changed.
 
     The first two are None before the first refresh.
     """
     since = load.number(AS_OF)
     if not since:
-        return None, None, load.read(core.RECORDS)
+        sales = load.read(core.RECORDS)
+        return None, None, sales, load.number(core.STORED_RECORDS) or sales.count()
     before = wh.state(since)
     parts = [part for part in load.start["tables"].get(REPLACED, []) if part not in before["tables"].get(REPLACED, [])]
     if not parts:
@@ -37,7 +38,9 @@ def _changed_sales(wh: Warehouse, load: Load) -> tuple[DataFrame | None, DataFra
     touched = load.replaces(touched, REFRESHED)
     ours = F.col("bucket").isin(seen.get["partitions"])
     old, new = (wh.read_from(state, core.RECORDS).where(ours).join(touched, "property_id", "left_semi") for state in (before, load.start))
-    return touched, load.keep("sales_before", old), load.keep("sales_now", new)
+    count = Observation()
+    old, new = load.keep("sales_before", old), load.keep("sales_now", new.observe(count, F.count(F.lit(1)).alias("n")))
+    return touched, old, new, count.get["n"]
 
 
 def refresh(wh: Warehouse) -> bool:
@@ -47,9 +50,9 @@ def refresh(wh: Warehouse) -> bool:
     found = _changed_sales(wh, load)
     if found is None:
         return False
-    touched, old, new = found
+    touched, old, new, n = found
     # Rows move once; all that is grouped by property is then computed where they are.
-    new = core.by_property(new, new.count(), load.number(core.PARTITIONS)).persist()
+    new = core.by_property(new, n, load.number(core.PARTITIONS)).persist()
     try:
         sums = star.analyst_sums(new)
         if old is not None:

@@ -44,8 +44,9 @@ STAGE = "stage_table"
 BATCH = "batch_rows"
 TASK_LOG = "tasks_logger"
 
-#: Numbers kept with the tables: partitions of the record store, and the last arrival position given out.
-PARTITIONS, LAST_POSITION = "record_store_partitions", "last_position"
+#: Numbers kept with the tables: partitions of the record store, the last arrival position given out,
+#: and about how many records are stored (never fewer; missing in tables that were begun without it).
+PARTITIONS, LAST_POSITION, STORED_RECORDS = "record_store_partitions", "last_position", "stored_records"
 #: Records that a partition of the store has at its start, about, and the fewest and most partitions.
 PARTITION_ROWS, FEWEST, MOST = 2_000_000, 16, 4096
 #: A batch of up to so many records is loaded by one task, a larger one by a task for each `TASK_ROWS`, about.
@@ -194,6 +195,8 @@ def load_records(
         stage = _clean(placed, batch.columns, "staged", "stage_wins").select(*CLEAN_COLUMNS, "fetch_day")
         writes = {STAGE: lambda: load.write(STAGE, stage)}
         if n_new:
+            if stored is None or load.number(STORED_RECORDS):
+                load.numbers[STORED_RECORDS] = load.number(STORED_RECORDS) + n_new
             rows = _clean(placed, batch.columns, "kept and changed", "wins")
             records = rows.withColumn("bucket", store_partition(F.col("property_id"), partitions))
             tables = core_tables(rows)
