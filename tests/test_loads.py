@@ -125,6 +125,23 @@ def test_every_broken_key_is_reported(spark):
     assert_keys(whole)
 
 
+def test_key_checks_do_not_find_the_new_agents_again(spark, records, scratch, monkeypatch):
+    plans, real = [], core.assert_keys
+
+    def checked(tables):
+        plans.append(tables["agent_dim"]._jdf.queryExecution().executedPlan().toString())
+        real(tables)
+
+    monkeypatch.setattr(core, "assert_keys", checked)
+    day = records.agg(F.max("fetch_day")).first()[0]
+    wh = Warehouse(spark, scratch)
+    core.backfill(wh, records.where(F.col("fetch_day") < F.lit(day)))
+    core.load_records(wh, core.day_batch(records, day))
+    assert len(plans) == 2
+    for plan in plans:
+        assert "Aggregate" not in plan and "Join" not in plan, plan
+
+
 def test_empty_batch_writes_nothing(spark, records, scratch):
     wh = Warehouse(spark, scratch)
     result = core.load_records(wh, records.limit(0))
